@@ -69,6 +69,9 @@ def _summaries(item: str, groups: list[str], capacity: int):
         for pdf in batches:
             if not pdf.empty:
                 summary = fold(summary, pdf.groupby(groups + [item], sort=False, dropna=False).size())
+        if summary.empty:
+            yield pd.DataFrame({c: pd.Series([], dtype="object") for c in groups + [item]} | {"_c": pd.Series([], dtype="int64")})
+            return
         out = summary.rename("_c").reset_index()
         out.columns = groups + [item, "_c"]
         out["_c"] = out["_c"].astype("int64")
