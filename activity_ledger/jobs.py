@@ -12,6 +12,8 @@ Defaults for dates describe the span of a month of batches: history as of
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,7 @@ SPAN_START = "2024-03-01"
 SPAN_END = "2024-03-30"
 SNAPSHOT_AS_OF = "2024-02-29"
 HISTORY_LOCATION = "warehouse/user_pageviews/current"
+WORK_DATABASE = "activity_ledger_work"
 
 
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -151,17 +154,40 @@ def catch_up_merge(spark: SparkSession, tables_dir: str, start: str = SPAN_START
     return merge.catch_up_merge(_history(spark, tables_dir), _views(spark, tables_dir), start, end)
 
 
+def history_buckets(spark: SparkSession) -> int:
+    """Bucket count for chained snapshots: the session's shuffle partition count."""
+    setting = spark.conf.get("spark.sql.shuffle.partitions", "200")
+    return int(setting) if setting.isdigit() else 200
+
+
+def run_daily_chain(
+    spark: SparkSession, tables_dir: str, start: str = SPAN_START, end: str = SPAN_END, max_days: int | None = None,
+    root: str | None = None, history_table: str | None = None,
+) -> tuple[str, str, str | None]:
+    """Run the chain of daily merges over the folder's tables; returns (root, table, newest snapshot).
+
+    Snapshots are bucketed by email and read through an external history
+    table that is pointed at each new snapshot, so only each day's batch is
+    shuffled.  Passing the same ``root`` and ``history_table`` again resumes.
+    """
+    root = root or new_work_dir(spark, "chain")
+    table = history_table or f"{WORK_DATABASE}.history_{uuid.uuid4().hex}"
+    latest = chain.run_chain(
+        spark, _history(spark, tables_dir), _views(spark, tables_dir), start, end, root,
+        history_table=table, max_days=max_days, buckets=history_buckets(spark),
+    )
+    return root, table, latest
+
+
 def chained_daily_merge(spark: SparkSession, tables_dir: str, start: str = SPAN_START, end: str = SPAN_END) -> DataFrame:
     """The history after one daily merge per day of the span, each reading the previous snapshot."""
-    root = new_work_dir(spark, "chain")
-    latest = chain.run_chain(spark, _history(spark, tables_dir), _views(spark, tables_dir), start, end, root)
+    _, _, latest = run_daily_chain(spark, tables_dir, start, end)
     return spark.read.parquet(latest).select(*HISTORY_COLUMNS) if latest else _history(spark, tables_dir)
 
 
 def snapshot_series(spark: SparkSession, tables_dir: str, start: str = SPAN_START, end: str = SPAN_END) -> DataFrame:
     """Every daily snapshot of the chain, each tagged with its date."""
-    root = new_work_dir(spark, "series")
-    chain.run_chain(spark, _history(spark, tables_dir), _views(spark, tables_dir), start, end, root)
+    root, _, _ = run_daily_chain(spark, tables_dir, start, end)
     return chain.snapshot_series(spark, root)
 
 

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from activity_ledger.functions.dates import parse_process_date
 from activity_ledger.operators.merge import batch_for_date, incremental_merge
-from activity_ledger.schemas import HISTORY_COLUMNS, USER_PAGEVIEWS
-from activity_ledger.sources.catalog import point_table_at
+from activity_ledger.schemas import EMAIL, HISTORY_COLUMNS, USER_PAGEVIEWS
+from activity_ledger.sources.catalog import point_table_at, split_table_name, write_bucketed_files
 
 PROGRESS = "_progress"
 SNAPSHOT_DATE = "snapshot_date"
@@ -69,6 +69,7 @@ def run_chain(
     root: str,
     history_table: str | None = None,
     max_days: int | None = None,
+    buckets: int | None = None,
 ) -> str | None:
     """Merge every daily batch from ``start`` to ``end`` in date order.
 
@@ -77,26 +78,44 @@ def run_chain(
     snapshot.  ``max_days`` bounds how many days this call merges; calling
     again with the same arguments continues where it stopped.  Returns the
     path of the newest recorded snapshot, or None if no day is recorded.
+
+    With ``buckets`` (which needs ``history_table``), snapshots are written
+    hash-bucketed by email and read back through the table, so from the
+    second day on the merge joins history without shuffling it: only the
+    day's batch is exchanged.  Use at least ``spark.sql.shuffle.partitions``
+    buckets; with fewer, Spark prefers to shuffle history to the larger count.
     """
+    if buckets and not history_table:
+        raise ValueError("bucketed snapshots are read through a history table")
     s, e = parse_process_date(start), parse_process_date(end)
+
+    def open_snapshot(path: str) -> DataFrame:
+        if history_table:
+            point_table_at(spark, history_table, USER_PAGEVIEWS, path, EMAIL, buckets)
+        if buckets:
+            return spark.table(history_table).select(*HISTORY_COLUMNS)
+        return spark.read.parquet(path)
+
+    def write_snapshot(df: DataFrame, path: str) -> None:
+        if buckets:
+            db, table = split_table_name(history_table)
+            scratch = f"{table}_write_{uuid.uuid4().hex}"
+            write_bucketed_files(df, path, EMAIL, buckets, scratch if db is None else f"{db}.{scratch}")
+        else:
+            df.write.mode("errorifexists").parquet(path)
+
     newest = _newest_recorded(spark, root, s, e)
     if newest is None:
-        current, first = history.select(*HISTORY_COLUMNS), s
-        latest = None
+        current, first, latest = history.select(*HISTORY_COLUMNS), s, None
     else:
-        current, first = spark.read.parquet(newest[1]), newest[0] + _dt.timedelta(days=1)
-        latest = newest[1]
-        if history_table:
-            point_table_at(spark, history_table, USER_PAGEVIEWS, latest)
+        current, first, latest = open_snapshot(newest[1]), newest[0] + _dt.timedelta(days=1), newest[1]
     for n, day in enumerate(_days(first, e) if first <= e else []):
         if max_days is not None and n >= max_days:
             break
         out = f"{root}/{SNAPSHOT_DATE}={day.isoformat()}/attempt={uuid.uuid4().hex}"
-        incremental_merge(current, batch_for_date(page_views, day), day).write.mode("errorifexists").parquet(out)
+        write_snapshot(incremental_merge(current, batch_for_date(page_views, day), day), out)
         _record(spark, root, day, out)
-        if history_table:
-            point_table_at(spark, history_table, USER_PAGEVIEWS, out)
-        current, latest = spark.read.parquet(out), out
+        current, latest = open_snapshot(out), out
     return latest
 
 

@@ -95,23 +95,59 @@ def save_hive_table(df: DataFrame, name: str, mode: str = "overwrite") -> None:
 
 
 def create_external_table(
-    spark: SparkSession, name: str, schema: T.StructType, location: str, file_format: str = "parquet"
+    spark: SparkSession,
+    name: str,
+    schema: T.StructType,
+    location: str,
+    file_format: str = "parquet",
+    bucket_column: str | None = None,
+    buckets: int | None = None,
 ) -> None:
     """Declare a typed table over existing files; dropping it keeps the files."""
     ensure_database_of(spark, name)
+    clustered = ""
+    if buckets:
+        if bucket_column not in schema.fieldNames():
+            raise ValueError(f"bucket column {bucket_column!r} is not in the schema")
+        clustered = f" CLUSTERED BY (`{bucket_column}`) INTO {int(buckets)} BUCKETS"
     spark.sql(
-        f"CREATE TABLE IDENTIFIER(:n) ({schema_ddl(schema)}) USING {_format_name(file_format)} LOCATION :loc",
+        f"CREATE TABLE IDENTIFIER(:n) ({schema_ddl(schema)}) USING {_format_name(file_format)}{clustered} LOCATION :loc",
         args={"n": name, "loc": location},
     )
 
 
-def point_table_at(spark: SparkSession, name: str, schema: T.StructType, location: str) -> None:
-    """Make an external Parquet table read ``location``, creating it if absent."""
+def point_table_at(
+    spark: SparkSession,
+    name: str,
+    schema: T.StructType,
+    location: str,
+    bucket_column: str | None = None,
+    buckets: int | None = None,
+) -> None:
+    """Make an external Parquet table read ``location``, creating it if absent.
+
+    A table created with ``buckets`` declares its files hash-bucketed on
+    ``bucket_column``, so scans of it are already partitioned for joins and
+    aggregations on that column.
+    """
     if table_exists(spark, name):
         spark.sql("ALTER TABLE IDENTIFIER(:n) SET LOCATION :loc", args={"n": name, "loc": location})
         spark.catalog.refreshTable(name)
     else:
-        create_external_table(spark, name, schema, location)
+        create_external_table(spark, name, schema, location, bucket_column=bucket_column, buckets=buckets)
+
+
+def write_bucketed_files(df, location: str, bucket_column: str, buckets: int, scratch_table: str) -> None:
+    """Write ``df`` as Parquet files hash-bucketed on ``bucket_column`` at ``location``.
+
+    Spark's bucketed writer is reached through a table, so a scratch external
+    table is declared for the write and dropped afterwards; the files stay.
+    """
+    ensure_database_of(df.sparkSession, scratch_table)
+    df.write.format("parquet").bucketBy(buckets, bucket_column).option("path", location).mode(
+        "errorifexists"
+    ).saveAsTable(scratch_table)
+    drop_table(df.sparkSession, scratch_table)
 
 
 def table_location(spark: SparkSession, name: str) -> str | None:

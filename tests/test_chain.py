@@ -1,4 +1,6 @@
+import contextlib
 import datetime as dt
+import io
 
 from activity_ledger.operators import merge, profile
 from activity_ledger.plans import chain
@@ -92,3 +94,29 @@ def test_timeline_runs_from_stored_count(spark):
     )
     got = rows(profile.user_activity_timeline(v, h))
     assert got == [("a", dt.date(2024, 3, 1), 1, 6), ("a", dt.date(2024, 3, 2), 2, 8), ("c", dt.date(2024, 3, 1), 1, 1)]
+
+
+def test_bucketed_chain_joins_history_without_shuffling_it(spark, work):
+    history, views, start, end, h, v = frames(spark, 13)
+    expected = python_chain(history, views, start, end)[end]
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    latest = chain.run_chain(spark, h, v, start, end, work, history_table="bucket_db.history", buckets=buckets)
+    try:
+        assert rows(spark.read.parquet(latest)) == sorted(expected, key=key)
+        previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        try:
+            merged = merge.incremental_merge(spark.table("bucket_db.history"), merge.batch_for_date(v, end), end)
+            out = io.StringIO()
+            with contextlib.redirect_stdout(out):
+                merged.explain()
+            plan = out.getvalue()
+        finally:
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+        keyed_scans = [line for line in plan.splitlines() if "bucket_db.history" in line and "IsNotNull(email)" in line]
+        assert keyed_scans and all("Bucketed: true" in line for line in keyed_scans)
+        # Only the day's batch is exchanged: for the join, the anti join and its NULL-email group.
+        assert plan.count("Exchange hashpartitioning") == 3
+    finally:
+        spark.sql("DROP TABLE IF EXISTS bucket_db.history")
+        spark.sql("DROP DATABASE IF EXISTS bucket_db")
