@@ -295,10 +295,11 @@ def tables_equal(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compare.diff_summary(_history(spark, tables_dir), _mirror(spark, tables_dir))
 
 
-def table_diff_excluding(spark: SparkSession, tables_dir: str, exclude: str | list[str] | None = ("last_active",)) -> DataFrame:
-    """The multiset difference ignoring chosen columns."""
-    cols = list(exclude) if isinstance(exclude, tuple) else exclude
-    return compare.table_diff(_history(spark, tables_dir), _mirror(spark, tables_dir), exclude=cols)
+def table_diff_excluding(
+    spark: SparkSession, tables_dir: str, exclude: str | tuple[str, ...] | None = ("last_active",)
+) -> DataFrame:
+    """The multiset difference ignoring chosen columns: a name, several, or None for none."""
+    return compare.table_diff(_history(spark, tables_dir), _mirror(spark, tables_dir), exclude=exclude)
 
 
 def keyed_table_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
