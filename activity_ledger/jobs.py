@@ -196,6 +196,11 @@ def merge_vs_recompute(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compare.table_diff(chained_daily_merge(spark, tables_dir), full_recompute(spark, tables_dir))
 
 
+def end_of_span_history(spark: SparkSession, tables_dir: str, start: str = SPAN_START, end: str = SPAN_END) -> DataFrame:
+    """The chain's final history, computed in one pass over the span's batches."""
+    return merge.catch_up_merge(_history(spark, tables_dir), _views(spark, tables_dir), start, end)
+
+
 def merge_branch_counts(spark: SparkSession, tables_dir: str, start: str = SPAN_START, end: str = SPAN_END) -> DataFrame:
     """Per day of the chain: batch rows and matched, idle and new rows."""
     return profile.merge_branch_counts(_history(spark, tables_dir), _views(spark, tables_dir), start, end)
@@ -203,12 +208,12 @@ def merge_branch_counts(spark: SparkSession, tables_dir: str, start: str = SPAN_
 
 def dormant_users(spark: SparkSession, tables_dir: str, reference_date: str = SPAN_END, days: int = 30) -> DataFrame:
     """End-of-span history rows idle for more than ``days`` days."""
-    return profile.dormant_users(full_recompute(spark, tables_dir), reference_date, days)
+    return profile.dormant_users(end_of_span_history(spark, tables_dir), reference_date, days)
 
 
 def top_users_by_views(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The k end-of-span history rows with the most views."""
-    return profile.top_users_by_views(full_recompute(spark, tables_dir), k)
+    return profile.top_users_by_views(end_of_span_history(spark, tables_dir), k)
 
 
 def user_activity_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -448,7 +453,7 @@ def approx_distinct_users_total(spark: SparkSession, tables_dir: str) -> DataFra
 
 def approx_view_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated quantiles of accumulated views per end-of-span history row."""
-    return sketches.approx_quantiles(full_recompute(spark, tables_dir), PAGE_VIEW, [0.5, 0.9, 0.99, 0.999])
+    return sketches.approx_quantiles(end_of_span_history(spark, tables_dir), PAGE_VIEW, [0.5, 0.9, 0.99, 0.999])
 
 
 def approx_heavy_emails(spark: SparkSession, tables_dir: str) -> DataFrame:

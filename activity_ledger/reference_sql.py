@@ -62,11 +62,11 @@ HISTORY_WITHOUT_DATES = "SELECT email, page_view FROM user_pageviews"
 HISTORY_ROWS = "SELECT email, page_view, created_date, last_active FROM user_pageviews"
 MIRROR_ROWS = "SELECT email, page_view, created_date, last_active FROM user_pageviews_mirror"
 
-# The history after every batch of the span, merged day by day.
-END_OF_SPAN_HISTORY = f"""
+def _history_after(batch_filter: str) -> str:
+    return f"""
 WITH a AS (
   SELECT email, count(*) AS n, min(batch_date) AS f, max(batch_date) AS l
-  FROM page_views WHERE email IS NOT NULL AND batch_date BETWEEN {SPAN} GROUP BY email
+  FROM page_views WHERE email IS NOT NULL AND {batch_filter} GROUP BY email
 )
 SELECT h.email, CAST(coalesce(h.page_view, 0) + coalesce(a.n, 0) AS BIGINT) AS page_view,
        CASE WHEN a.n IS NOT NULL THEN coalesce(h.created_date, a.f) ELSE h.created_date END AS created_date,
@@ -76,9 +76,16 @@ UNION ALL
 SELECT a.email, a.n, a.f, a.l FROM a WHERE a.email NOT IN (SELECT email FROM user_pageviews WHERE email IS NOT NULL)
 UNION ALL
 SELECT NULL, count(*), batch_date, batch_date FROM page_views
-WHERE email IS NULL AND batch_date BETWEEN {SPAN} GROUP BY batch_date
+WHERE email IS NULL AND {batch_filter} GROUP BY batch_date
 """
 
+
+# The history after every batch of the span, merged day by day.
+END_OF_SPAN_HISTORY = _history_after(f"batch_date BETWEEN {SPAN}")
+
+# The history after every batch in the feed, whatever its date.
+HISTORY_AFTER_ALL_BATCHES = _history_after("true")
+
 # Every daily state of the chain, tagged with its date.
 DAILY_SNAPSHOTS = f"""
 WITH days AS (

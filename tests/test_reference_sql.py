@@ -27,7 +27,7 @@ CASES = {
     "cast_to_date": sql.RUN_DATES,
     "drop_columns": sql.HISTORY_WITHOUT_DATES,
     "merge_change_set": sql.DAY_CHANGE_SET,
-    "full_recompute": sql.END_OF_SPAN_HISTORY,
+    "full_recompute": sql.HISTORY_AFTER_ALL_BATCHES,
     "catch_up_merge": sql.END_OF_SPAN_HISTORY,
     "merge_branch_counts": sql.BRANCH_COUNTS,
     "dormant_users": sql.DORMANT_USERS,
