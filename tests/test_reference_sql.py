@@ -105,3 +105,13 @@ def test_approximations_hold_their_bounds(spark, data_dir):
     assert {e for e, c in counts if c >= 0.01 * n} <= set(heavy)
     for e, est in heavy.items():
         assert exact_counts[e] >= 0.009 * n and abs(exact_counts[e] - est) <= 0.001 * n
+
+
+def test_declared_schema_check_over_both_tables(spark, data_dir):
+    got = jobs.declared_schema_check(spark, f"{data_dir}/sf0.001").collect()
+    assert sorted((r["table_name"], r["position"], r["actual_name"], r["actual_type"], r["matches"]) for r in got) == [
+        (t, i + 1, n, ty, True)
+        for t in ("user_pageviews", "user_pageviews_mirror")
+        for i, (n, ty) in enumerate([("email", "string"), ("page_view", "bigint"), ("created_date", "date"),
+                                     ("last_active", "date")])
+    ]
