@@ -18,9 +18,9 @@ Semantics kept on purpose:
 
 Plan shape.  The batch side is aggregated first (partial, map-side), so a hot
 email costs one row per task before the shuffle.  The merge itself is a left
-outer join from history to the per-email activity, plus an anti join that
-finds new emails; both joins use the activity's hash partitioning by email,
-so its shuffle is reused.  With history as the streamed side, a history key
+outer join from history to the per-email activity, plus a join of the
+activity to the distinct history keys that finds new emails; both joins use
+the activity's hash partitioning by email, so its shuffle is reused.  With history as the streamed side, a history key
 stored on very many rows can be split by adaptive skew handling, and history
 rows with a NULL email never enter a shuffle because they can never match.
 """
@@ -48,6 +48,10 @@ from activity_ledger.schemas import (
 ACT_N = "n"
 ACT_FIRST = "first_active"
 ACT_LAST = "last_active_day"
+# Optional flag telling keyed rows from NULL-email rows.  A branch that sets
+# it to a literal lets the optimizer drop that branch from the other side's
+# plan instead of scanning it under a contradictory filter.
+ACT_KEYED = "_keyed"
 
 # Branch of the merge a row came from.
 MATCHED = "matched"
@@ -120,6 +124,7 @@ def span_activity(page_views: DataFrame) -> DataFrame:
             F.min(BATCH_DATE).alias(ACT_FIRST),
             F.max(BATCH_DATE).alias(ACT_LAST),
         )
+        .withColumn(ACT_KEYED, F.lit(True))
     )
     nulls = (
         page_views.where(F.col(EMAIL).isNull())
@@ -130,6 +135,7 @@ def span_activity(page_views: DataFrame) -> DataFrame:
             F.col(ACT_N),
             F.col(BATCH_DATE).alias(ACT_FIRST),
             F.col(BATCH_DATE).alias(ACT_LAST),
+            F.lit(False).alias(ACT_KEYED),
         )
     )
     return keyed.unionByName(nulls)
@@ -149,8 +155,9 @@ def merge_activity(history: DataFrame, activity: DataFrame, branch: str | None =
     came from: 'matched', 'idle' or 'new'.
     """
     hist = history.select(*HISTORY_COLUMNS)
-    act = activity.select(EMAIL, ACT_N, ACT_FIRST, ACT_LAST)
-    act_keyed = act.where(F.col(EMAIL).isNotNull())
+    keyed_flag = F.col(ACT_KEYED) if ACT_KEYED in activity.columns else F.col(EMAIL).isNotNull()
+    act = activity.select(EMAIL, ACT_N, ACT_FIRST, ACT_LAST, keyed_flag.alias(ACT_KEYED))
+    act_keyed = act.where(F.col(ACT_KEYED)).drop(ACT_KEYED)
     hist_keyed = hist.where(F.col(EMAIL).isNotNull())
 
     hit = F.col(ACT_N).isNotNull()
@@ -170,10 +177,7 @@ def merge_activity(history: DataFrame, activity: DataFrame, branch: str | None =
         F.col(LAST_ACTIVE),
         F.lit(IDLE).alias("_branch"),
     )
-    known = hist_keyed.select(EMAIL).distinct()
-    fresh = act_keyed.join(known, on=EMAIL, how="left_anti").unionByName(
-        act.where(F.col(EMAIL).isNull())
-    )
+    fresh = _not_in(act_keyed, hist_keyed, EMAIL).unionByName(act.where(~F.col(ACT_KEYED)).drop(ACT_KEYED))
     inserted = fresh.select(
         F.col(EMAIL),
         F.col(ACT_N).cast("bigint").alias(PAGE_VIEW),
@@ -187,6 +191,19 @@ def merge_activity(history: DataFrame, activity: DataFrame, branch: str | None =
     return merged.withColumnRenamed("_branch", branch)
 
 
+def _not_in(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """Rows of ``rows`` whose key occurs nowhere in ``other``.
+
+    Written as a left join to the distinct keys of ``other`` rather than an
+    anti join: an anti join would be pushed below the aggregate that built
+    ``rows``, recomputing it, while this form shares that aggregate's
+    shuffle with the merge's other join.  The keys are deduplicated first, so
+    a key stored on very many rows of ``other`` is one row in the join.
+    """
+    known = other.select(F.col(key)).distinct().withColumn("_known", F.lit(True))
+    return rows.join(known, on=key, how="left").where(F.col("_known").isNull()).drop("_known")
+
+
 def incremental_merge(history: DataFrame, batch: DataFrame, process_date: DateLike) -> DataFrame:
     """Merge one day's batch into the history, dated by ``process_date``.
 
@@ -259,8 +276,7 @@ def join_counts_to_history(counts: DataFrame, history: DataFrame) -> DataFrame:
     h_unkeyed = h.where(F.col("h_email").isNull()).select(
         F.lit(None).cast("string").alias("b_email"), F.lit(None).cast("bigint").alias("b_page_view"), *h.columns
     )
-    known = h_keyed.select(F.col("h_email").alias("b_email")).distinct()
-    b_only = b_keyed.join(known, on="b_email", how="left_anti").unionByName(
+    b_only = _not_in(b_keyed, h_keyed.select(F.col("h_email").alias("b_email")), "b_email").unionByName(
         b.where(F.col("b_email").isNull())
     )
     b_rows = b_only.select(
