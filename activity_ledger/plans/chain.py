@@ -49,11 +49,10 @@ def _newest_recorded(spark: SparkSession, root: str, start: _dt.date, end: _dt.d
     row = (
         completed_days(spark, root)
         .where((F.col("day") >= F.lit(start)) & (F.col("day") <= F.lit(end)))
-        .orderBy(F.desc("day"))
-        .limit(1)
-        .collect()
+        .agg(F.max("day").alias("day"), F.max_by("path", "day").alias("path"))
+        .first()
     )
-    return (row[0]["day"], row[0]["path"]) if row else None
+    return (row["day"], row["path"]) if row is not None and row["day"] is not None else None
 
 
 def _record(spark: SparkSession, root: str, day: _dt.date, path: str) -> None:
