@@ -387,9 +387,19 @@ def create_database(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hive_format_overwrite(spark: SparkSession, tables_dir: str, name: str = "activity_db.pageviews_hive") -> DataFrame:
-    """The replica saved as a Hive-format table and read back; needs Hive support."""
+    """The replica saved as a Hive-format table and read back; needs Hive support.
+
+    The rows read back are checkpointed, then the table is dropped again, and
+    its database too when this call created it and it is empty.
+    """
+    db, _ = catalog.split_table_name(name)
+    created = db is not None and not catalog.database_exists(spark, db)
     catalog.save_hive_table(_mirror(spark, tables_dir), name)
-    return spark.table(name)
+    rows = spark.table(name).checkpoint(eager=True)
+    catalog.drop_table(spark, name)
+    if created:
+        catalog.drop_database(spark, db)
+    return rows
 
 
 # --- streams ---------------------------------------------------------------------

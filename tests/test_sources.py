@@ -175,3 +175,13 @@ def test_manifest_ingest_and_teardown(spark, work):
     assert not any(r["existed_before"] or r["exists_after"] for r in second)
     with pytest.raises(AnalysisException):
         spark.table("ing_db.a").count()
+
+
+def test_hive_job_refuses_and_leaves_nothing(spark, data_dir):
+    from activity_ledger import jobs
+
+    if catalog.has_hive_support(spark):
+        pytest.skip("session has Hive support")
+    with pytest.raises(RuntimeError):
+        jobs.hive_format_overwrite(spark, f"{data_dir}/sf0.001", name="nohive_job_db.pageviews_hive")
+    assert not catalog.database_exists(spark, "nohive_job_db")
