@@ -155,26 +155,30 @@ def catch_up_merge(spark: SparkSession, tables_dir: str, start: str = SPAN_START
 
 
 def history_buckets(spark: SparkSession) -> int:
-    """Bucket count for chained snapshots: the session's shuffle partition count."""
+    """A bucket count for chained snapshots: the session's shuffle partition count."""
     setting = spark.conf.get("spark.sql.shuffle.partitions", "200")
     return int(setting) if setting.isdigit() else 200
 
 
 def run_daily_chain(
     spark: SparkSession, tables_dir: str, start: str = SPAN_START, end: str = SPAN_END, max_days: int | None = None,
-    root: str | None = None, history_table: str | None = None,
+    root: str | None = None, history_table: str | None = None, buckets: int | None = None,
 ) -> tuple[str, str, str | None]:
     """Run the chain of daily merges over the folder's tables; returns (root, table, newest snapshot).
 
-    Snapshots are bucketed by email and read through an external history
-    table that is pointed at each new snapshot, so only each day's batch is
-    shuffled.  Passing the same ``root`` and ``history_table`` again resumes.
+    Each snapshot is written to a new location and an external history table
+    is pointed at it.  Passing the same ``root`` and ``history_table`` again
+    resumes.  ``buckets`` (see :func:`history_buckets`) writes snapshots
+    bucketed by email so later days shuffle only their batch; it is off by
+    default because a bucket is read by a single task, so a key stored on a
+    large share of history rows could not be split, whereas the shuffled
+    join lets adaptive execution split it.
     """
     root = root or new_work_dir(spark, "chain")
     table = history_table or f"{WORK_DATABASE}.history_{uuid.uuid4().hex}"
     latest = chain.run_chain(
         spark, _history(spark, tables_dir), _views(spark, tables_dir), start, end, root,
-        history_table=table, max_days=max_days, buckets=history_buckets(spark),
+        history_table=table, max_days=max_days, buckets=buckets,
     )
     return root, table, latest
 

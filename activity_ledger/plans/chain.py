@@ -83,6 +83,8 @@ def run_chain(
     second day on the merge joins history without shuffling it: only the
     day's batch is exchanged.  Use at least ``spark.sql.shuffle.partitions``
     buckets; with fewer, Spark prefers to shuffle history to the larger count.
+    Each bucket is then read by one task, which adaptive execution cannot
+    split, so bucketing suits histories without a heavily repeated key.
     """
     if buckets and not history_table:
         raise ValueError("bucketed snapshots are read through a history table")
