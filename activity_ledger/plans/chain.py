@@ -95,7 +95,7 @@ def run_chain(
             point_table_at(spark, history_table, USER_PAGEVIEWS, path, EMAIL, buckets)
         if buckets:
             return spark.table(history_table).select(*HISTORY_COLUMNS)
-        return spark.read.parquet(path)
+        return spark.read.schema(USER_PAGEVIEWS).parquet(path)
 
     def write_snapshot(df: DataFrame, path: str) -> None:
         if buckets:
