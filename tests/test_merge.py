@@ -1,4 +1,7 @@
+import contextlib
 import datetime as dt
+import io
+import os
 import random
 from collections import Counter
 
@@ -6,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from activity_ledger.operators import merge
+from activity_ledger.sources.files import read_batch_csv
 from conftest import BATCH_SCHEMA, HISTORY_SCHEMA, VIEWS_SCHEMA, d, rows
 
 
@@ -183,3 +187,20 @@ def test_merge_plan_stays_on_the_jvm(spark, edge):
     batch, history = edge
     plan = merge.incremental_merge(history, batch, "2024-01-21")._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "BatchEvalPython" not in plan
+
+
+def test_merge_over_csv_reads_only_the_key_and_aggregates_once(spark, work):
+    os.makedirs(f"{work}/batch", exist_ok=True)
+    with open(f"{work}/batch/a.csv", "w", encoding="utf-8") as f:
+        f.write("email,pages\n" + "".join(f"u{i % 7}@x,p{i}\n" for i in range(50)) + ",p\n")
+    history = spark.createDataFrame(EDGE_HISTORY + [("u1@x", 3, d("2024-01-01"), None)], HISTORY_SCHEMA)
+    merged = merge.incremental_merge(history, read_batch_csv(spark, f"{work}/batch"), "2024-01-21")
+    merged.collect()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        merged.explain()
+    plan = out.getvalue()
+    csv_scans = [line for line in plan.splitlines() if "FileScan csv" in line]
+    assert csv_scans and all("ReadSchema: struct<email:string>" in line for line in csv_scans)
+    assert "ReusedExchange" in plan
+    assert "Python" not in plan
