@@ -48,6 +48,21 @@ def test_read_lines_numbers_each_file(spark, work):
     assert got == [(1, "email,pages"), (2, "a,b"), (3, ""), (4, "c,d")]
 
 
+def test_read_lines_numbers_across_splits(spark, work):
+    texts = {f"f{i}.csv": ["email,pages"] + [f"user{j}@x,page{j * i}" for j in range(200 + 37 * i)] for i in range(3)}
+    for name, lines in texts.items():
+        write_text(f"{work}/m/{name}", "\n".join(lines) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        df = files.read_lines(spark, f"{work}/m")
+        assert df.rdd.getNumPartitions() > 3
+        got = {(r["file_path"].rsplit("/", 1)[1], r["line_no"], r["line"]) for r in df.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == {(name, i + 1, line) for name, lines in texts.items() for i, line in enumerate(lines)}
+
+
 def test_snapshot_overwrite_leaves_no_trace(spark, work):
     a = spark.createDataFrame([("a", 1, None, None)] * 3, HISTORY_SCHEMA)
     b = spark.createDataFrame([("b", 2, None, None)], HISTORY_SCHEMA)
