@@ -436,7 +436,7 @@ def streaming_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"{root}/published",
         f"{root}/checkpoint",
     ).awaitTermination()
-    return streams.published_history(spark, f"{root}/published")
+    return streams.published_history(spark, f"{root}/published", _history(spark, tables_dir))
 
 
 def streaming_lines_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
