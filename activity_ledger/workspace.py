@@ -13,8 +13,12 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The session's shared checkpoint folder.
+
+    Taken from ``spark.checkpoint.dir``, or else from the folder set on the
+    SparkContext with ``setCheckpointDir``.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     return root.rstrip("/")

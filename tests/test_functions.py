@@ -58,3 +58,10 @@ def test_header_fields(spark):
     df = spark.createDataFrame([("\ufeffemail , pages",), ("Email,Pages",), ("email,pages,",)], "h string")
     got = [r[0] for r in df.select(header_fields(F.col("h"))).collect()]
     assert got == [["email", "pages"], ["Email", "Pages"], ["email", "pages", ""]]
+
+
+def test_work_dirs_are_fresh_and_under_the_shared_root(spark):
+    from activity_ledger.workspace import new_work_dir, shared_root
+
+    a, b = new_work_dir(spark, "job"), new_work_dir(spark, "job")
+    assert a != b and a.startswith(shared_root(spark) + "/") and b.startswith(shared_root(spark) + "/")
