@@ -204,3 +204,20 @@ def test_merge_over_csv_reads_only_the_key_and_aggregates_once(spark, work):
     assert csv_scans and all("ReadSchema: struct<email:string>" in line for line in csv_scans)
     assert "ReusedExchange" in plan
     assert "Python" not in plan
+
+
+def test_batch_filter_and_columns_reach_the_parquet_scan(spark, work):
+    views = spark.createDataFrame(
+        [("a@x", "p", d("2024-01-21"), None), ("b@x", "q", d("2024-01-20"), None)], VIEWS_SCHEMA
+    )
+    views.write.parquet(f"{work}/views")
+    history = spark.createDataFrame(EDGE_HISTORY, HISTORY_SCHEMA)
+    batch = merge.batch_for_date(spark.read.parquet(f"{work}/views"), "2024-01-21")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        merge.incremental_merge(history, batch, "2024-01-21").explain()
+    scans = [line for line in out.getvalue().splitlines() if "FileScan parquet" in line]
+    assert scans
+    for line in scans:
+        assert "EqualTo(batch_date,2024-01-21)" in line
+        assert "ReadSchema: struct<email:string,batch_date:date>" in line
