@@ -18,6 +18,7 @@ from activity_ledger.llm import (
     minhash,
     mixing,
     secrets,
+    suffix_dedup,
     toxicity,
     warc,
 )
@@ -49,6 +50,11 @@ def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(F.col("id").alias("doc_id"), "class_id", "class_size", "kept")
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of each document that a document with a smaller id has, too."""
+    return suffix_dedup.remove_repeats(load(spark, tables_dir, "documents")).drop("kept")
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 

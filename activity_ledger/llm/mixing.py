@@ -106,9 +106,10 @@ def plan_mix(sized: DataFrame, weights: tuple[float, ...], max_epochs: float) ->
     )
     before_bin = F.shiftleft(F.col("bin").cast("long"), HASH_BITS - BIN_BITS) - 1
     cuts = last.select("source", F.coalesce("draw", before_bin).alias("last_draw"))
-    return targets.join(cuts, same(targets, cuts), "left").select(
+    plan = targets.join(cuts, same(targets, cuts), "left").select(
         targets["source"], "source_size", "target", "whole", "last_draw"
     )
+    return keep(plan, "mix-plan")  # from its file size Spark sees that it can be broadcast
 
 
 def mix_sources(
