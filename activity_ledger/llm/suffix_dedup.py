@@ -37,7 +37,7 @@ BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 U = np.uint64
 
 SEGMENTS = "shard int, docs binary, keys binary"
-MESSAGES = "bucket int, docs binary, keys binary, whole binary"
+MESSAGES = "bucket int, names binary"
 PASSAGES = "id bigint, text_hash bigint, tag bigint, start int, strings int, bytes binary"
 REPEATS = "id bigint, text_hash bigint, start int, strings int"
 
@@ -96,6 +96,11 @@ def string_ranks(data: np.ndarray) -> np.ndarray:
     return rank
 
 
+def _named(doc: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """One integer for a segment of a document; the lowest bit is free."""
+    return (mix(doc.astype(np.uint64)) ^ key) & ~U(1)
+
+
 def _segment_keys(shards: int):
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,13 +161,9 @@ def _find_repeats(buckets: int):
             cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
             parts = np.split(use, cuts[1:]) if len(cuts) else []
             if parts:
+                names = [(_named(doc[p], key[p]) | whole[p].astype(np.uint64)).tobytes() for p in parts]
                 yield pa.RecordBatch.from_pydict(
-                    {
-                        "bucket": pa.array(bucket[cuts]),
-                        "docs": pa.array([doc[p].tobytes() for p in parts], pa.binary()),
-                        "keys": pa.array([key[p].tobytes() for p in parts], pa.binary()),
-                        "whole": pa.array([whole[p].tobytes() for p in parts], pa.binary()),
-                    }
+                    {"bucket": pa.array(bucket[cuts]), "names": pa.array(names, pa.binary())}
                 )
 
     return told
@@ -171,48 +172,42 @@ def _find_repeats(buckets: int):
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeated segments of each text, and the bytes of those to be compared.
 
-    In each bucket the messages come before the texts.
+    In each bucket the messages come before the texts.  Repeated segments that
+    follow one another are one passage.
     """
-    bucket, asked, whole, ready = None, [], [], True
+    bucket, asked, told = None, [], None
     for batch in batches:
-        for start, end in chunks(batch.column("text").fill_null(b"")):
-            part = batch.slice(start, end - start)
-            for i, b in enumerate(part.column("bucket").to_pylist()):
-                if b != bucket:
-                    bucket, asked, whole, ready = b, [], [], False
-                if part.column("keys")[i].is_valid:
-                    docs = np.frombuffer(part.column("docs")[i].as_py(), np.int64).astype(np.uint64)
-                    asked.append(mix(docs) ^ np.frombuffer(part.column("keys")[i].as_py(), np.uint64))
-                    whole.append(np.frombuffer(part.column("whole")[i].as_py(), bool))
-                    continue
-                if not ready:
-                    wanted = np.concatenate(asked) if asked else np.zeros(0, np.uint64)
-                    order = np.argsort(wanted)
-                    wanted, repeats = wanted[order], np.concatenate(whole)[order] if whole else np.zeros(0, bool)
-                    ready = True
-                text, doc = part.column("text")[i].as_py(), part.column("id")[i].as_py()
-                _, at, strings, tag, key = segments([text])
-                if not len(at) or not len(wanted):
-                    continue
-                name = mix(np.array([doc], np.int64).astype(np.uint64)) ^ key
-                place = np.minimum(np.searchsorted(wanted, name), len(wanted) - 1)
-                known = wanted[place] == name
-                full = known & repeats[place]
-                rows = [(0, int(a), int(n), None) for a, n in zip(at[full], strings[full], strict=True)]
-                rows += [
-                    (int(t), int(a), int(n), text[a : a + n + LENGTH - 1])
-                    for t, a, n in zip(tag[known & ~full].view(np.int64), at[known & ~full], strings[known & ~full], strict=True)
-                ]
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "id": pa.array([doc] * len(rows), pa.int64()),
-                        "text_hash": pa.array([part.column("text_hash")[i].as_py()] * len(rows), pa.int64()),
-                        "tag": pa.array([r[0] for r in rows], pa.int64()),
-                        "start": pa.array([r[1] for r in rows], pa.int32()),
-                        "strings": pa.array([r[2] for r in rows], pa.int32()),
-                        "bytes": pa.array([r[3] for r in rows], pa.binary()),
-                    }
-                )
+        columns = [batch.column(c) for c in ("bucket", "names", "id", "text_hash", "text")]
+        rows = []
+        for i in range(batch.num_rows):
+            at_bucket, names, doc, text_hash, text = (c[i].as_py() for c in columns)
+            if at_bucket != bucket:
+                bucket, asked, told = at_bucket, [], None
+            if names is not None:
+                asked.append(np.frombuffer(names, np.uint64))
+                continue
+            if told is None:
+                told = np.sort(np.concatenate(asked)) if asked else np.zeros(0, np.uint64)
+            _, start, strings, tag, key = segments([text])
+            if not len(start) or not len(told):
+                continue
+            name = _named(np.array([doc]), key)
+            answer = told[np.minimum(np.searchsorted(told, name), len(told) - 1)]
+            known = (answer | U(1)) == (name | U(1))
+            whole = known & ((answer & U(1)) == 1)
+            first = np.flatnonzero(whole & ~np.append(False, whole[:-1] & (start[1:] == start[:-1] + strings[:-1])))
+            if len(first):
+                count = np.add.reduceat(np.where(whole, strings, 0), first)
+                rows += [(doc, text_hash, 0, int(a), int(n), None) for a, n in zip(start[first], count, strict=True)]
+            for j in np.flatnonzero(known & ~whole):
+                a, n = int(start[j]), int(strings[j])
+                rows.append((doc, text_hash, int(tag[j].view(np.int64)), a, n, text[a : a + n + LENGTH - 1]))
+        if rows:
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), kinds, strict=True)],
+                ["id", "text_hash", "tag", "start", "strings", "bytes"],
+            )
 
 
 def _compare_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -301,13 +296,12 @@ def remove_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text")
     keys = texts.select("id", "text").mapInArrow(_segment_keys(shards), SEGMENTS)
     told = keys.repartition(parts, "shard").sortWithinPartitions("shard").mapInArrow(_find_repeats(buckets), MESSAGES)
 
-    empty = [F.lit(None).cast("binary").alias(c) for c in ("docs", "keys", "whole")]
     bucket = F.pmod("id", F.lit(buckets)).cast("int").alias("bucket")
-    readers = texts.select(bucket, F.lit(1).alias("turn"), "id", "text_hash", "text", *empty)
+    readers = texts.select(bucket, F.lit(None).cast("binary").alias("names"), "id", "text_hash", "text")
     nothing = [F.lit(None).cast(t).alias(c) for c, t in (("id", "long"), ("text_hash", "long"), ("text", "binary"))]
-    letters = told.select("bucket", F.lit(0).alias("turn"), *nothing, "docs", "keys", "whole")
-    met = letters.unionByName(readers).repartition(parts, "bucket").sortWithinPartitions("bucket", "turn")
-    passages = keep(met.drop("turn").mapInArrow(_passages, PASSAGES), "repeated-segments")
+    met = told.select("bucket", "names", *nothing).unionByName(readers).repartition(parts, "bucket")
+    met = met.sortWithinPartitions("bucket", F.col("names").isNull())
+    passages = keep(met.mapInArrow(_passages, PASSAGES), "repeated-segments")
 
     compared = passages.where("bytes is not null").repartition(parts, "tag").sortWithinPartitions("tag")
     repeats = passages.where("bytes is null").select("id", "text_hash", "start", "strings")
