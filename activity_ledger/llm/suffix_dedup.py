@@ -4,7 +4,7 @@ A byte goes if it lies in a string of ``LENGTH`` bytes that also starts in a
 document with a smaller id.  Equal strings must meet in one task without
 moving every suffix of the corpus, which takes three steps:
 
-1. Each string is assigned to an anchor, the 16-byte piece within it with the
+1. Each string is assigned to an anchor, the 20-byte piece within it with the
    smallest hash.  Equal strings have equal anchors, and neighbouring strings
    mostly share one, so a text becomes a row of short segments.  Only a 64-bit
    key of each segment travels: 24 bits of its anchor, 40 of its bytes.
@@ -29,7 +29,7 @@ from activity_ledger.llm.shingles import chunks, mix
 from activity_ledger.llm.tables import keep
 
 LENGTH = 50
-ANCHOR = 16
+ANCHOR = 20
 SPAN = LENGTH - ANCHOR + 1
 LAST_ID = (1 << 63) - 1
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -55,14 +55,19 @@ def segments(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     if n <= 0:
         return tuple(np.zeros(0, np.int64 if i < 3 else np.uint64) for i in range(5))
     value = mix(np.arange(1, 257, dtype=np.uint64))[data]
-    rolled = value
-    for half in (1, 2, 4, 8):
+    rolled, depth = value, 1
+    while depth < ANCHOR:
+        half = min(depth, ANCHOR - depth)
         rolled = rolled[:-half] * U(pow(int(STEP), half, 1 << 64)) + rolled[half:]
+        depth += half
     rolled = mix(rolled)
     place = np.arange(len(rolled), dtype=np.uint64)
     lowest = (rolled >> U(32) << U(32)) | (U(0xFFFFFFFF) - place)  # of equal hashes, the last place
-    for half in (1, 2, 4, 8, 16, SPAN - 32):
+    depth = 1
+    while depth < SPAN:
+        half = min(depth, SPAN - depth)
         lowest = np.minimum(lowest[:-half], lowest[half:])
+        depth += half
     anchor = (U(0xFFFFFFFF) - (lowest & U(0xFFFFFFFF))).astype(np.int64)
     text = np.repeat(np.arange(len(texts)), sizes)[:n]
     fits = np.arange(n) + LENGTH <= (begins + sizes)[text]
