@@ -328,8 +328,16 @@ def declared_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def csv_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every data line of the delivered files, parsed, with its status."""
-    return quarantine.parse_lines(load(spark, tables_dir, "page_view_lines"))
+    """Split the delivered lines into a parsed batch and a quarantine table.
+
+    Both are written to the run's folder; the result is their rows together,
+    with each line's status.
+    """
+    parsed = quarantine.parse_lines(load(spark, tables_dir, "page_view_lines"))
+    folder = new_work_dir(spark, "csv-quarantine")
+    parsed.where(F.col("status") == quarantine.OK).write.parquet(f"{folder}/batch")
+    parsed.where(F.col("status") != quarantine.OK).write.parquet(f"{folder}/quarantine")
+    return spark.read.schema(parsed.schema).parquet(f"{folder}/batch", f"{folder}/quarantine")
 
 
 def csv_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -141,7 +141,9 @@ def span_activity(page_views: DataFrame) -> DataFrame:
     return keyed.unionByName(nulls)
 
 
-def merge_activity(history: DataFrame, activity: DataFrame, branch: str | None = None) -> DataFrame:
+def merge_activity(
+    history: DataFrame, activity: DataFrame, branch: str | None = None, split_hot_keys: bool = False
+) -> DataFrame:
     """Merge per-email activity into the history.
 
     ``activity`` has columns (email, n, first_active, last_active_day) with at
@@ -153,39 +155,34 @@ def merge_activity(history: DataFrame, activity: DataFrame, branch: str | None =
 
     With ``branch`` set, a column of that name tells which branch each row
     came from: 'matched', 'idle' or 'new'.
+
+    The merge is one full outer join, which shuffles the history once.  Such a
+    join cannot divide the rows of one key.  For a history that stores a key on
+    very many rows, ``split_hot_keys`` joins in two steps that can; it costs a
+    second shuffle of the history's keys and gives the same rows.
     """
     hist = history.select(*HISTORY_COLUMNS)
     keyed_flag = F.col(ACT_KEYED) if ACT_KEYED in activity.columns else F.col(EMAIL).isNotNull()
     act = activity.select(EMAIL, ACT_N, ACT_FIRST, ACT_LAST, keyed_flag.alias(ACT_KEYED))
-    act_keyed = act.where(F.col(ACT_KEYED)).drop(ACT_KEYED)
-    hist_keyed = hist.where(F.col(EMAIL).isNotNull())
+    hist_keyed = hist.where(F.col(EMAIL).isNotNull()).withColumn("_stored", F.lit(True))
+    # History rows without an email never match, so they stay out of the join.
+    hist_unkeyed = hist.where(F.col(EMAIL).isNull()).withColumn("_stored", F.lit(True))
+    if split_hot_keys:
+        act_keyed = act.where(F.col(ACT_KEYED)).drop(ACT_KEYED)
+        added = _not_in(act_keyed, hist_keyed, EMAIL).unionByName(act.where(~F.col(ACT_KEYED)).drop(ACT_KEYED))
+        joined = hist_keyed.join(act_keyed, on=EMAIL, how="left").unionByName(added, allowMissingColumns=True)
+    else:
+        joined = hist_keyed.join(act.drop(ACT_KEYED), on=EMAIL, how="full")
+    rows = joined.unionByName(hist_unkeyed, allowMissingColumns=True)
 
     hit = F.col(ACT_N).isNotNull()
-    carried = hist_keyed.join(act_keyed, on=EMAIL, how="left").select(
+    merged = rows.select(
         F.col(EMAIL),
         (F.coalesce(F.col(PAGE_VIEW), F.lit(0)) + F.coalesce(F.col(ACT_N), F.lit(0))).alias(PAGE_VIEW),
-        F.when(hit, F.coalesce(F.col(CREATED_DATE), F.col(ACT_FIRST)))
-        .otherwise(F.col(CREATED_DATE))
-        .alias(CREATED_DATE),
+        F.coalesce(F.col(CREATED_DATE), F.col(ACT_FIRST)).alias(CREATED_DATE),
         F.when(hit, F.col(ACT_LAST)).otherwise(F.col(LAST_ACTIVE)).alias(LAST_ACTIVE),
-        F.when(hit, F.lit(MATCHED)).otherwise(F.lit(IDLE)).alias("_branch"),
-    )
-    unkeyed = hist.where(F.col(EMAIL).isNull()).select(
-        F.col(EMAIL),
-        F.coalesce(F.col(PAGE_VIEW), F.lit(0)).alias(PAGE_VIEW),
-        F.col(CREATED_DATE),
-        F.col(LAST_ACTIVE),
-        F.lit(IDLE).alias("_branch"),
+        F.when(F.col("_stored").isNull(), F.lit(NEW)).when(hit, F.lit(MATCHED)).otherwise(F.lit(IDLE)).alias("_branch"),
     )
-    fresh = _not_in(act_keyed, hist_keyed, EMAIL).unionByName(act.where(~F.col(ACT_KEYED)).drop(ACT_KEYED))
-    inserted = fresh.select(
-        F.col(EMAIL),
-        F.col(ACT_N).cast("bigint").alias(PAGE_VIEW),
-        F.col(ACT_FIRST).alias(CREATED_DATE),
-        F.col(ACT_LAST).alias(LAST_ACTIVE),
-        F.lit(NEW).alias("_branch"),
-    )
-    merged = carried.unionByName(unkeyed).unionByName(inserted)
     if branch is None:
         return merged.drop("_branch")
     return merged.withColumnRenamed("_branch", branch)
@@ -259,9 +256,7 @@ def join_counts_to_history(counts: DataFrame, history: DataFrame) -> DataFrame:
     NULL history columns, and one per unmatched history row with NULL count
     columns.  NULL emails on either side never match.
 
-    Built as a left join from history plus an anti join for the unmatched
-    counts, which keeps NULL-email history rows out of the shuffle and lets
-    skewed history keys be split.
+    NULL-email rows stay out of the join and are added beside it.
     """
     b = counts.select(F.col(EMAIL).alias("b_email"), F.col(PAGE_VIEW).alias("b_page_view"))
     h = history.select(
@@ -270,25 +265,12 @@ def join_counts_to_history(counts: DataFrame, history: DataFrame) -> DataFrame:
         F.col(CREATED_DATE).alias("h_created_date"),
         F.col(LAST_ACTIVE).alias("h_last_active"),
     )
-    b_keyed = b.where(F.col("b_email").isNotNull())
-    h_keyed = h.where(F.col("h_email").isNotNull())
-    pairs = h_keyed.join(b_keyed, F.col("h_email") == F.col("b_email"), "left")
-    h_unkeyed = h.where(F.col("h_email").isNull()).select(
-        F.lit(None).cast("string").alias("b_email"), F.lit(None).cast("bigint").alias("b_page_view"), *h.columns
-    )
-    b_only = _not_in(b_keyed, h_keyed.select(F.col("h_email").alias("b_email")), "b_email").unionByName(
-        b.where(F.col("b_email").isNull())
+    keyed = b.where(F.col("b_email").isNotNull()).join(
+        h.where(F.col("h_email").isNotNull()), F.col("h_email") == F.col("b_email"), "full"
     )
-    b_rows = b_only.select(
-        "b_email",
-        "b_page_view",
-        F.lit(None).cast("string").alias("h_email"),
-        F.lit(None).cast("bigint").alias("h_page_view"),
-        F.lit(None).cast("date").alias("h_created_date"),
-        F.lit(None).cast("date").alias("h_last_active"),
+    return keyed.unionByName(b.where(F.col("b_email").isNull()), allowMissingColumns=True).unionByName(
+        h.where(F.col("h_email").isNull()), allowMissingColumns=True
     )
-    cols = ["b_email", "b_page_view", "h_email", "h_page_view", "h_created_date", "h_last_active"]
-    return pairs.select(*cols).unionByName(h_unkeyed.select(*cols)).unionByName(b_rows)
 
 
 def _has_batch_side() -> Column:

@@ -4,24 +4,17 @@ Distinct counts use Spark's HyperLogLog++ aggregate and quantiles its
 Greenwald-Khanna based ``percentile_approx``; both combine partial sketches
 map-side, so no key is shuffled.
 
-Heavy hitters use a Misra-Gries summary (Misra and Gries, 1982; merged as in
-Agarwal et al., "Mergeable Summaries", 2012).  Each task keeps at most
-``capacity`` counters per group, folding in one Arrow batch at a time, and
-emits its summary; the summaries of all tasks are then summed.  Every
-estimate is at most the true count and at least the true count minus
-N / (capacity + 1), where N is the group's row count, so only
-tasks x capacity rows per group are ever shuffled.
+Heavy hitters use Spark's ``approx_top_k``, a mergeable frequent-items sketch,
+so only one bounded sketch per task and group is shuffled.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def approx_distinct_by(df: DataFrame, column: str, by: Sequence[str], rsd: float = 0.01) -> DataFrame:
@@ -39,47 +32,6 @@ def approx_quantiles(df: DataFrame, column: str, quantiles: Sequence[float], acc
     )
 
 
-def _summaries(item: str, groups: list[str], capacity: int):
-    """Per-task Misra-Gries summaries, as a function for ``mapInPandas``.
-
-    Everything the function needs is defined inside it, so executors can run
-    it without importing this package.
-    """
-
-    def fold(summary: pd.Series, counts: pd.Series) -> pd.Series:
-        # Merge exact batch counts into the summary; where a group holds more
-        # than ``capacity`` counters, its (capacity+1)-th largest counter is
-        # subtracted from all of them and counters at or below zero dropped.
-        merged = summary.add(counts, fill_value=0) if len(summary) else counts
-        if groups:
-            levels = list(range(len(groups)))
-            sizes = merged.groupby(level=levels).transform("size")
-            if (sizes > capacity).any():
-                ranked = merged.groupby(level=levels).rank(method="first", ascending=False)
-                cut = merged.where(ranked == capacity + 1).groupby(level=levels).transform("max").fillna(0)
-                merged = merged - cut
-                merged = merged[merged > 0]
-        elif len(merged) > capacity:
-            merged = merged - merged.nlargest(capacity + 1).iloc[-1]
-            merged = merged[merged > 0]
-        return merged
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            if not pdf.empty:
-                summary = fold(summary, pdf.groupby(groups + [item], sort=False, dropna=False).size())
-        if summary.empty:
-            yield pd.DataFrame({c: pd.Series([], dtype="object") for c in groups + [item]} | {"_c": pd.Series([], dtype="int64")})
-            return
-        out = summary.rename("_c").reset_index()
-        out.columns = groups + [item, "_c"]
-        out["_c"] = out["_c"].astype("int64")
-        yield out
-
-    return run
-
-
 def heavy_hitters(
     df: DataFrame,
     item: str,
@@ -91,23 +43,14 @@ def heavy_hitters(
 
     Every item with at least ``min_share`` of the group's rows N is returned;
     no item with less than ``(min_share - max_error) * N`` is; each estimate
-    ``est`` is within ``max_error * N`` below the true count.  NULL items are
+    ``est_views`` is within ``max_error * N`` of the true count.  NULL items are
     never returned but count in N.
     """
-    groups = list(by)
-    capacity = int(math.ceil(1.0 / max_error))
-    schema = T.StructType(
-        [df.schema[g] for g in groups]
-        + [T.StructField(item, df.schema[item].dataType, True), T.StructField("_c", T.LongType(), False)]
-    )
-    summaries = df.where(F.col(item).isNotNull()).select(*groups, item).mapInPandas(
-        _summaries(item, groups, capacity), schema
+    most = math.ceil(1 / (min_share - max_error)) + 1
+    tracked = math.ceil(4 / max_error)  # the sketch's error is 3.5 / tracked of the rows at most
+    top = F.expr(f"approx_top_k(`{item}`, {most}, {tracked}) filter (where `{item}` is not null)")
+    found = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"), top.alias("_top"))
+    each = found.select(*by, "_rows", F.explode("_top").alias("_hit"))
+    return each.where(F.col("_hit.count") >= F.lit(min_share - max_error) * F.col("_rows")).select(
+        *by, F.col("_hit.item").alias(item), F.col("_hit.count").alias("est_views")
     )
-    est = summaries.groupBy(*groups, item).agg(F.sum("_c").alias("est"))
-    floor = F.lit(min_share - max_error) * F.col("_rows")
-    if groups:
-        totals = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_rows"))
-        joined = est.join(totals, on=groups)
-    else:
-        joined = est.withColumn("_rows", df.agg(F.count(F.lit(1))).scalar())
-    return joined.where(F.col("est") >= floor).select(*groups, item, F.col("est").cast("bigint").alias("est_views"))

@@ -7,6 +7,7 @@ executor can read them and they outlive the loss of any one executor.
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,3 +28,14 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the shared root for one run."""
     return f"{shared_root(spark)}/activity-ledger/{label}-{uuid.uuid4().hex}"
+
+
+def qualified_location(spark: SparkSession, path: str) -> str:
+    """A path with its file system, as Spark will resolve it.
+
+    On a cluster a path without a scheme means the default file system, so
+    ``/data/x`` and ``hdfs://host/data/x`` can be one place.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    default = hadoop.FileSystem.getDefaultUri(spark.sparkContext._jsc.hadoopConfiguration())
+    return hadoop.Path(path).makeQualified(default, hadoop.Path(os.getcwd())).toString()

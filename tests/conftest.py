@@ -31,13 +31,10 @@ def spark():
         .appName("activity-ledger-tests")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-checkpoint-", dir="/tmp"))
         .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="run-warehouse-", dir="/tmp"))
         .getOrCreate()
     )
-    if not session.conf.get("spark.checkpoint.dir", None):
-        ck = tempfile.mkdtemp(prefix="run-checkpoint-", dir="/tmp")
-        session.conf.set("spark.checkpoint.dir", ck)
-        session.sparkContext.setCheckpointDir(ck)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

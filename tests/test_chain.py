@@ -115,8 +115,8 @@ def test_bucketed_chain_joins_history_without_shuffling_it(spark, work):
             spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
         keyed_scans = [line for line in plan.splitlines() if "bucket_db.history" in line and "IsNotNull(email)" in line]
         assert keyed_scans and all("Bucketed: true" in line for line in keyed_scans)
-        # Only the day's batch is exchanged: for the join, the anti join and its NULL-email group.
-        assert plan.count("Exchange hashpartitioning") == 3
+        # Only the day's batch is exchanged, once, for its aggregate and the join alike.
+        assert plan.count("Exchange hashpartitioning") == 1
     finally:
         spark.sql("DROP TABLE IF EXISTS bucket_db.history")
         spark.sql("DROP DATABASE IF EXISTS bucket_db")

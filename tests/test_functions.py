@@ -65,3 +65,17 @@ def test_work_dirs_are_fresh_and_under_the_shared_root(spark):
 
     a, b = new_work_dir(spark, "job"), new_work_dir(spark, "job")
     assert a != b and a.startswith(shared_root(spark) + "/") and b.startswith(shared_root(spark) + "/")
+
+
+def test_a_path_without_a_scheme_is_on_the_default_file_system(spark):
+    from activity_ledger.workspace import qualified_location
+
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    before = conf.get("fs.defaultFS")
+    conf.set("fs.defaultFS", "hdfs://nn:8020")
+    try:
+        bare = qualified_location(spark, "/user/x/out")
+        assert paths_overlap(bare, qualified_location(spark, "hdfs://nn:8020/user/x/out/day"))
+        assert not paths_overlap(bare, qualified_location(spark, "file:/user/x/out"))
+    finally:
+        conf.set("fs.defaultFS", before)

@@ -202,7 +202,8 @@ def test_merge_over_csv_reads_only_the_key_and_aggregates_once(spark, work):
     plan = out.getvalue()
     csv_scans = [line for line in plan.splitlines() if "FileScan csv" in line]
     assert csv_scans and all("ReadSchema: struct<email:string>" in line for line in csv_scans)
-    assert "ReusedExchange" in plan
+    initial = plan[plan.index("== Initial Plan ==") :]
+    assert initial.count("FileScan csv") == 1 and initial.count("FullOuter") == 1
     assert "Python" not in plan
 
 
@@ -221,3 +222,11 @@ def test_batch_filter_and_columns_reach_the_parquet_scan(spark, work):
     for line in scans:
         assert "EqualTo(batch_date,2024-01-21)" in line
         assert "ReadSchema: struct<email:string,batch_date:date>" in line
+
+
+def test_both_join_forms_give_equal_rows(spark):
+    history = spark.createDataFrame(EDGE_HISTORY + [("u1@x", 3, d("2024-01-01"), None)] * 3, HISTORY_SCHEMA)
+    batch = spark.createDataFrame([("u1@x", "p"), ("new@x", None), (None, "p"), ("u1@x", "p")], "email string, pages string")
+    activity = merge.daily_activity(batch, "2024-01-21")
+    one, two = (merge.merge_activity(history, activity, "branch", split_hot_keys=split) for split in (False, True))
+    assert rows(one) == rows(two)
