@@ -67,7 +67,7 @@ def pack_record(page_id: int | None, url: str | None, payload: bytes, first: int
         head |= {"WARC-Refers-To": record_id(first), "WARC-Profile": REVISIT_PROFILE}
     lines = "".join(f"{name}: {value}\r\n" for name, value in head.items())
     data = b"WARC/1.1\r\n" + lines.encode() + b"\r\n" + block + b"\r\n\r\n"
-    packer = zlib.compressobj(6, zlib.DEFLATED, 31)
+    packer = zlib.compressobj(3, zlib.DEFLATED, 31)  # half the time of the default level, and hardly larger
     return packer.compress(data) + packer.flush()
 
 
