@@ -281,6 +281,16 @@ def history_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.history_duplicate_keys(_history(spark, tables_dir))
 
 
+def duplicate_key_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history cleaned of repeated emails."""
+    return profile.resolve_duplicate_keys(_history(spark, tables_dir))
+
+
+def user_churn_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users of each first-active month not seen since each batch date, after the span's merges."""
+    return profile.churn_by_cohort(end_of_span_history(spark, tables_dir), SPAN_START, SPAN_END)
+
+
 def email_variant_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users split across emails that differ only by case or surrounding white space."""
     return profile.email_variant_collisions(_views(spark, tables_dir), _history(spark, tables_dir))

@@ -269,3 +269,38 @@ def merge_branch_counts(history: DataFrame, page_views: DataFrame, start: DateLi
         (before - F.col("matched_rows")).cast("bigint").alias("idle_rows"),
         "new_rows",
     )
+
+
+def resolve_duplicate_keys(history: DataFrame) -> DataFrame:
+    """The history with one row per email, so that a merge credits each user once.
+
+    Counts are summed and the dates are the widest stored.  Rows without an
+    email match nothing in a merge and stay as they are.
+    """
+    rows = history.select(*HISTORY_COLUMNS)
+    users = rows.where(F.col(EMAIL).isNotNull()).groupBy(EMAIL).agg(
+        F.sum(PAGE_VIEW).alias(PAGE_VIEW),
+        F.min(CREATED_DATE).alias(CREATED_DATE),
+        F.max(LAST_ACTIVE).alias(LAST_ACTIVE),
+    )
+    return users.unionByName(rows.where(F.col(EMAIL).isNull()))
+
+
+def churn_by_cohort(history: DataFrame, start: str, end: str) -> DataFrame:
+    """Per month of first activity and later date, the cohort's users and those not seen since.
+
+    Users without a first date belong to no cohort; those without a last date
+    never count as churned.
+    """
+    users = resolve_duplicate_keys(history).where(F.col(EMAIL).isNotNull() & F.col(CREATED_DATE).isNotNull())
+    by_dates = users.groupBy(CREATED_DATE, LAST_ACTIVE).agg(_count().alias("_n"))
+    days = F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))
+    return (
+        by_dates.select("*", F.explode(days).alias("batch_date"))
+        .where(F.col(CREATED_DATE) < F.col("batch_date"))
+        .groupBy(F.trunc(CREATED_DATE, "month").alias("cohort_month"), "batch_date")
+        .agg(
+            F.sum("_n").cast("bigint").alias("users"),
+            F.sum(F.when(F.col(LAST_ACTIVE) < F.col("batch_date"), F.col("_n")).otherwise(0)).cast("bigint").alias("churned"),
+        )
+    )
