@@ -11,8 +11,8 @@ moving every suffix of the corpus, which takes three steps:
 2. A segment whose key occurs in an earlier document repeats as a whole.
    Where one anchor has different segments, at the ends of a shared passage,
    the first of each kind sends its bytes.
-3. The suffixes of these bytes are sorted to a depth of ``LENGTH`` by prefix
-   doubling, which brings equal strings together exactly.
+3. A suffix array of these bytes brings equal strings together exactly
+   (``suffix_arrays``).
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from activity_ledger.llm.shingles import chunks, mix
+from activity_ledger.llm.suffix_arrays import string_groups
 from activity_ledger.llm.tables import keep
 
 LENGTH = 50
@@ -38,8 +39,9 @@ U = np.uint64
 
 SEGMENTS = "shard int, docs binary, keys binary"
 MESSAGES = "bucket int, names binary"
-PASSAGES = "id bigint, text_hash bigint, tag bigint, start int, strings int, bytes binary"
-REPEATS = "id bigint, text_hash bigint, start int, strings int"
+PASSAGES = "id bigint, text_hash bigint, tag bigint, starts array<int>, strings int, bytes binary"
+REPEATS = "id bigint, text_hash bigint, starts array<int>, strings int"
+PACKED = "doc_id bigint, id bigint, text_hash bigint, n_bytes int, packed binary"
 
 
 def segments(texts: list[bytes]) -> tuple[np.ndarray, ...]:
@@ -86,19 +88,26 @@ def segments(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     content = (sums[closes + LENGTH] - sums[first]) * np.cumprod(raised)[first]
     offset = (anchor[first] - first).astype(np.uint64)
     content = mix(mix(content) + strings.astype(np.uint64) * U(0xC2B2AE3D27D4EB4F) + offset)
-    tag = rolled[anchor[first]]
+    tag = mix(rolled[anchor[first]])  # the smallest hashes share their high bits
     return text[first], first - begins[text[first]], strings, tag, (tag >> U(40) << U(40)) | (content >> U(24))
 
 
-def string_ranks(data: np.ndarray) -> np.ndarray:
-    """Number the ``LENGTH``-byte strings of ``data`` in order; equal strings get equal numbers."""
-    rank, depth = data.astype(np.uint64), 1
-    while depth < LENGTH:
-        step = min(depth, LENGTH - depth)
-        pairs = rank[:-step] << U(32) | rank[step:]
-        _, rank = np.unique(pairs, return_inverse=True)
-        rank, depth = rank.astype(np.uint64), depth + step
-    return rank
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress each text, as texts are shuffled twice."""
+    for batch in batches:
+        texts = batch.column("text").to_pylist()
+        yield pa.RecordBatch.from_arrays(
+            [
+                *(batch.column(c) for c in ("doc_id", "id", "text_hash")),
+                pa.array([len(t) for t in texts], pa.int32()),
+                pa.array([pa.compress(t, "zstd", asbytes=True) for t in texts], pa.binary()),
+            ],
+            ["doc_id", "id", "text_hash", "n_bytes", "packed"],
+        )
+
+
+def _unpacked(packed: bytes, n_bytes: int) -> bytes:
+    return pa.decompress(packed, n_bytes, "zstd", asbytes=True)
 
 
 def _named(doc: np.ndarray, key: np.ndarray) -> np.ndarray:
@@ -155,11 +164,12 @@ def _find_repeats(buckets: int):
             opens = np.flatnonzero(np.diff(key, prepend=~key[:1]))
             kind = np.repeat(np.arange(len(opens)), np.diff(opens, append=len(key)))
             whole = doc > doc[opens][kind]
-            tags = key[opens] >> U(40)
-            mixed = np.zeros(len(opens), bool)
-            mixed[1:] = tags[1:] == tags[:-1]
-            mixed[:-1] |= mixed[1:]
-            use = np.flatnonzero(whole | mixed[kind])
+            # Segments of one anchor can share strings if they differ and are of several documents.
+            groups = np.flatnonzero(np.diff(key >> U(40), prepend=~key[:1] >> U(40)))
+            size = np.diff(groups, append=len(key))
+            several = np.minimum.reduceat(doc, groups) < np.maximum.reduceat(doc, groups) if len(doc) else groups > 0
+            several &= kind[groups] < kind[groups + size - 1]
+            use = np.flatnonzero(whole | np.repeat(several, size))
             bucket = doc[use] % buckets
             use = use[np.argsort(bucket, kind="stable")]
             bucket = (doc[use] % buckets).astype(np.int32)
@@ -182,10 +192,10 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     bucket, asked, told = None, [], None
     for batch in batches:
-        columns = [batch.column(c) for c in ("bucket", "names", "id", "text_hash", "text")]
+        columns = [batch.column(c) for c in ("bucket", "names", "id", "text_hash", "n_bytes", "packed")]
         rows = []
         for i in range(batch.num_rows):
-            at_bucket, names, doc, text_hash, text = (c[i].as_py() for c in columns)
+            at_bucket, names, doc, text_hash, n_bytes, packed = (c[i].as_py() for c in columns)
             if at_bucket != bucket:
                 bucket, asked, told = at_bucket, [], None
             if names is not None:
@@ -193,9 +203,10 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             if told is None:
                 told = np.sort(np.concatenate(asked)) if asked else np.zeros(0, np.uint64)
-            _, start, strings, tag, key = segments([text])
-            if not len(start) or not len(told):
+            if n_bytes < LENGTH or not len(told):
                 continue
+            text = _unpacked(packed, n_bytes)
+            _, start, strings, tag, key = segments([text])
             name = _named(np.array([doc]), key)
             answer = told[np.minimum(np.searchsorted(told, name), len(told) - 1)]
             known = (answer | U(1)) == (name | U(1))
@@ -203,15 +214,19 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first = np.flatnonzero(whole & ~np.append(False, whole[:-1] & (start[1:] == start[:-1] + strings[:-1])))
             if len(first):
                 count = np.add.reduceat(np.where(whole, strings, 0), first)
-                rows += [(doc, text_hash, 0, int(a), int(n), None) for a, n in zip(start[first], count, strict=True)]
-            for j in np.flatnonzero(known & ~whole):
-                a, n = int(start[j]), int(strings[j])
-                rows.append((doc, text_hash, int(tag[j].view(np.int64)), a, n, text[a : a + n + LENGTH - 1]))
+                rows += [(doc, text_hash, 0, [a], n, None) for a, n in zip(start[first].tolist(), count.tolist(), strict=True)]
+            # Equal segments of one text are compared once.
+            compare = np.flatnonzero(known & ~whole)
+            compare = compare[np.argsort(key[compare], kind="stable")]
+            for alike in np.split(compare, np.flatnonzero(np.diff(key[compare])) + 1) if len(compare) else ():
+                j, places = alike[0], start[alike].tolist()
+                a, n = places[0], int(strings[j])
+                rows.append((doc, text_hash, int(tag[j].view(np.int64)), places, n, text[a : a + n + LENGTH - 1]))
         if rows:
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.int32(), pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), kinds, strict=True)],
-                ["id", "text_hash", "tag", "start", "strings", "bytes"],
+                ["id", "text_hash", "tag", "starts", "strings", "bytes"],
             )
 
 
@@ -238,7 +253,7 @@ def _repeated_strings(rows: list[dict]) -> pa.RecordBatch:
     row = np.repeat(np.arange(len(rows)), sizes)
     at = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     fits = np.flatnonzero(at + LENGTH <= sizes[row])
-    rank = string_ranks(np.frombuffer(b"".join(r["bytes"] for r in rows), np.uint8))[fits].astype(np.int64)
+    rank = string_groups(np.frombuffer(b"".join(r["bytes"] for r in rows), np.uint8), LENGTH)[fits]
     ids = np.array([r["id"] for r in rows], np.int64)
     earliest = np.full(int(rank.max()) + 1, LAST_ID)
     np.minimum.at(earliest, rank, ids[row[fits]])
@@ -246,14 +261,15 @@ def _repeated_strings(rows: list[dict]) -> pa.RecordBatch:
     of, at = row[hit], at[hit]
     # Strings that follow one another are one entry.
     opens = np.flatnonzero((np.diff(of, prepend=-1) != 0) | (np.diff(at, prepend=-2) != 1))
-    starts = np.array([r["start"] for r in rows], np.int32)
-    hashes = np.array([r["text_hash"] for r in rows], np.int64)
+    count = np.diff(opens, append=len(hit))
+    found = [rows[i] for i in of[opens]]
+    starts = [[s + a for s in r["starts"]] for r, a in zip(found, at[opens].tolist(), strict=True)]
     return pa.RecordBatch.from_pydict(
         {
-            "id": pa.array(ids[of[opens]]),
-            "text_hash": pa.array(hashes[of[opens]]),
-            "start": pa.array((starts[of[opens]] + at[opens]).astype(np.int32)),
-            "strings": pa.array(np.diff(opens, append=len(hit)).astype(np.int32)),
+            "id": pa.array([r["id"] for r in found], pa.int64()),
+            "text_hash": pa.array([r["text_hash"] for r in found], pa.int64()),
+            "starts": pa.array(starts, pa.list_(pa.int32())),
+            "strings": pa.array(count.astype(np.int32)),
         }
     )
 
@@ -262,13 +278,13 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Remove the bytes that repeated strings cover."""
     for batch in batches:
         rows = []
-        for text, starts, strings in zip(*(batch.column(c) for c in ("text", "starts", "strings")), strict=True):
-            data = np.frombuffer(text.as_py(), np.uint8)
+        for packed, n_bytes, repeats in zip(*(batch.column(c) for c in ("packed", "n_bytes", "repeats")), strict=True):
+            data = np.frombuffer(_unpacked(packed.as_py(), n_bytes.as_py()), np.uint8)
             change = np.zeros(len(data) + 1, np.int64)
-            if starts.is_valid:
-                first = np.array(starts.as_py(), np.int64)
+            for repeat in repeats.as_py() or ():
+                first = np.array(repeat["starts"], np.int64)
                 np.add.at(change, first, 1)
-                np.add.at(change, first + np.array(strings.as_py(), np.int64) + LENGTH - 1, -1)
+                np.add.at(change, first + repeat["strings"] + LENGTH - 1, -1)
             gone = np.cumsum(change[:-1]) > 0
             left = data[~gone].tobytes()
             runs = int(np.count_nonzero(np.diff(gone, prepend=False) & gone))
@@ -301,20 +317,18 @@ def remove_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text")
     keys = texts.select("id", "text").mapInArrow(_segment_keys(shards), SEGMENTS)
     told = keys.repartition(parts, "shard").sortWithinPartitions("shard").mapInArrow(_find_repeats(buckets), MESSAGES)
 
+    packed = texts.mapInArrow(_pack, PACKED)
     bucket = F.pmod("id", F.lit(buckets)).cast("int").alias("bucket")
-    readers = texts.select(bucket, F.lit(None).cast("binary").alias("names"), "id", "text_hash", "text")
-    nothing = [F.lit(None).cast(t).alias(c) for c, t in (("id", "long"), ("text_hash", "long"), ("text", "binary"))]
-    met = told.select("bucket", "names", *nothing).unionByName(readers).repartition(parts, "bucket")
+    readers = packed.select(bucket, F.lit(None).cast("binary").alias("names"), "id", "text_hash", "n_bytes", "packed")
+    met = told.unionByName(readers, allowMissingColumns=True).repartition(parts, "bucket")
     met = met.sortWithinPartitions("bucket", F.col("names").isNull())
     passages = keep(met.mapInArrow(_passages, PASSAGES), "repeated-segments")
 
     compared = passages.where("bytes is not null").repartition(parts, "tag").sortWithinPartitions("tag")
-    repeats = passages.where("bytes is null").select("id", "text_hash", "start", "strings")
+    repeats = passages.where("bytes is null").select("id", "text_hash", "starts", "strings")
     repeats = repeats.unionByName(compared.mapInArrow(_compare_strings, REPEATS))
-    by_text = repeats.groupBy("id", "text_hash").agg(
-        F.collect_list("start").alias("starts"), F.collect_list("strings").alias("strings")
-    )
-    found = texts.join(by_text, ["id", "text_hash"], "left").select("doc_id", "text", "starts", "strings")
+    by_text = repeats.groupBy("id", "text_hash").agg(F.collect_list(F.struct("starts", "strings")).alias("repeats"))
+    found = packed.join(by_text, ["id", "text_hash"], "left").select("doc_id", "n_bytes", "packed", "repeats")
     return found.mapInArrow(
         _cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary"
     )

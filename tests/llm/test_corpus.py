@@ -16,6 +16,7 @@ from activity_ledger.llm import (
     minhash,
     mixing,
     secrets,
+    suffix_arrays,
     suffix_dedup,
     toxicity,
     warc,
@@ -91,6 +92,21 @@ def test_repeated_bytes_match_brute_force(docs, empty):
     assert suffix_dedup.remove_repeats(empty).count() == 0
 
 
+def test_suffix_arrays_match_sorting():
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    for i in range(400):
+        data = rng.integers(0, 1 + i % 4, rng.integers(1, 60)).astype(np.uint8) * np.uint8(1 + i % 2 * 84)
+        data = np.tile(data, 1 + i % 3)
+        text, length = data.tobytes(), 1 + i % 11
+        assert suffix_arrays.suffix_array(data).tolist() == sorted(range(len(text)), key=lambda at: text[at:])
+        groups = suffix_arrays.string_groups(data, length)
+        pairs = {(text[at : at + length], groups[at]) for at in range(len(text) - length + 1)}
+        assert len(pairs) == len({s for s, _ in pairs}) == len({g for _, g in pairs})
+    assert len(suffix_arrays.string_groups(data[:0], 5)) == 0
+
+
 def test_near_duplicates_match_set_similarity(docs, empty):
     got = {(r.id, r.class_id) for r in minhash.near_duplicates(docs).collect()}
     assert {(1, 1), (2, 1), (3, 1), (None, 1), (4, 4), (5, 5), (6, 6), (7, 6), (8, 8), (9, 9)} == got
