@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from activity_ledger.llm.shingles import chunks, mix
+from activity_ledger.llm.shingles import CHUNK_BYTES, chunks, mix
 from activity_ledger.llm.suffix_arrays import string_groups
 from activity_ledger.llm.tables import keep
 
@@ -36,6 +36,7 @@ LAST_ID = (1 << 63) - 1
 STEP = np.uint64(0x9E3779B97F4A7C15)
 BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 U = np.uint64
+MESSAGES_AT_ONCE = 1 << 22
 
 SEGMENTS = "shard int, docs binary, keys binary"
 MESSAGES = "bucket int, names binary"
@@ -155,7 +156,15 @@ def _by_group(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[tuple[in
 def _find_repeats(buckets: int):
     """Tell documents which of their segments repeat, and which must be compared byte by byte."""
 
+    def sent(waiting: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        bucket, name = map(np.concatenate, zip(*waiting, strict=True))
+        order = np.argsort(bucket, kind="stable")
+        cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+        names = [part.tobytes() for part in np.split(name[order], cuts[1:])] if len(cuts) else []
+        return pa.RecordBatch.from_pydict({"bucket": pa.array(bucket[order][cuts]), "names": pa.array(names, pa.binary())})
+
     def told(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
         for _, rows in _by_group(batches, "shard"):
             doc = np.frombuffer(b"".join(r["docs"] for r in rows), np.int64)
             key = np.frombuffer(b"".join(r["keys"] for r in rows), np.uint64)
@@ -166,20 +175,18 @@ def _find_repeats(buckets: int):
             whole = doc > doc[opens][kind]
             # Segments of one anchor can share strings if they differ and are of several documents.
             groups = np.flatnonzero(np.diff(key >> U(40), prepend=~key[:1] >> U(40)))
-            size = np.diff(groups, append=len(key))
+            members = np.diff(groups, append=len(key))
             several = np.minimum.reduceat(doc, groups) < np.maximum.reduceat(doc, groups) if len(doc) else groups > 0
-            several &= kind[groups] < kind[groups + size - 1]
-            use = np.flatnonzero(whole | np.repeat(several, size))
-            bucket = doc[use] % buckets
-            use = use[np.argsort(bucket, kind="stable")]
-            bucket = (doc[use] % buckets).astype(np.int32)
-            cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
-            parts = np.split(use, cuts[1:]) if len(cuts) else []
-            if parts:
-                names = [(_named(doc[p], key[p]) | whole[p].astype(np.uint64)).tobytes() for p in parts]
-                yield pa.RecordBatch.from_pydict(
-                    {"bucket": pa.array(bucket[cuts]), "names": pa.array(names, pa.binary())}
-                )
+            several &= kind[groups] < kind[groups + members - 1]
+            use = np.flatnonzero(whole | np.repeat(several, members))
+            name = _named(doc[use], key[use]) | whole[use].astype(np.uint64)
+            waiting.append(((doc[use] % buckets).astype(np.int32), name))
+            size += len(use)
+            if size > MESSAGES_AT_ONCE:
+                yield sent(waiting)
+                waiting, size = [], 0
+        if waiting:
+            yield sent(waiting)
 
     return told
 
@@ -187,15 +194,16 @@ def _find_repeats(buckets: int):
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeated segments of each text, and the bytes of those to be compared.
 
-    In each bucket the messages come before the texts.  Repeated segments that
-    follow one another are one passage.
+    In each bucket the messages come before the texts.
     """
-    bucket, asked, told = None, [], None
+    bucket, asked, told, waiting, size = None, [], None, [], 0
     for batch in batches:
         columns = [batch.column(c) for c in ("bucket", "names", "id", "text_hash", "n_bytes", "packed")]
-        rows = []
         for i in range(batch.num_rows):
             at_bucket, names, doc, text_hash, n_bytes, packed = (c[i].as_py() for c in columns)
+            if waiting and (at_bucket != bucket or size > CHUNK_BYTES):
+                yield _told_passages(waiting, told)
+                waiting, size = [], 0
             if at_bucket != bucket:
                 bucket, asked, told = at_bucket, [], None
             if names is not None:
@@ -203,31 +211,48 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             if told is None:
                 told = np.sort(np.concatenate(asked)) if asked else np.zeros(0, np.uint64)
-            if n_bytes < LENGTH or not len(told):
-                continue
-            text = _unpacked(packed, n_bytes)
-            _, start, strings, tag, key = segments([text])
-            name = _named(np.array([doc]), key)
-            answer = told[np.minimum(np.searchsorted(told, name), len(told) - 1)]
-            known = (answer | U(1)) == (name | U(1))
-            whole = known & ((answer & U(1)) == 1)
-            first = np.flatnonzero(whole & ~np.append(False, whole[:-1] & (start[1:] == start[:-1] + strings[:-1])))
-            if len(first):
-                count = np.add.reduceat(np.where(whole, strings, 0), first)
-                rows += [(doc, text_hash, 0, [a], n, None) for a, n in zip(start[first].tolist(), count.tolist(), strict=True)]
-            # Equal segments of one text are compared once.
-            compare = np.flatnonzero(known & ~whole)
-            compare = compare[np.argsort(key[compare], kind="stable")]
-            for alike in np.split(compare, np.flatnonzero(np.diff(key[compare])) + 1) if len(compare) else ():
-                j, places = alike[0], start[alike].tolist()
-                a, n = places[0], int(strings[j])
-                rows.append((doc, text_hash, int(tag[j].view(np.int64)), places, n, text[a : a + n + LENGTH - 1]))
-        if rows:
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.int32(), pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), kinds, strict=True)],
-                ["id", "text_hash", "tag", "starts", "strings", "bytes"],
-            )
+            if n_bytes >= LENGTH and len(told):
+                waiting.append((doc, text_hash, _unpacked(packed, n_bytes)))
+                size += n_bytes
+    if waiting:
+        yield _told_passages(waiting, told)
+
+
+def _told_passages(texts: list[tuple[int, int, bytes]], told: np.ndarray) -> pa.RecordBatch:
+    """Look up the segments of some texts among the sorted messages.
+
+    Repeated segments that follow one another are one passage, and equal
+    segments of one text are compared once.
+    """
+    text, start, strings, tag, key = segments([t for *_, t in texts])
+    name = _named(np.array([doc for doc, *_ in texts])[text], key)
+    answer = told[np.minimum(np.searchsorted(told, name), len(told) - 1)]
+    known = (answer | U(1)) == (name | U(1))
+    whole = known & ((answer & U(1)) == 1)
+    goes_on = np.zeros(len(text), bool)
+    goes_on[1:] = whole[:-1] & (text[1:] == text[:-1]) & (start[1:] == start[:-1] + strings[:-1])
+    first = np.flatnonzero(whole & ~goes_on)
+    count = np.add.reduceat(np.where(whole, strings, 0), first) if len(first) else first
+    rows = [
+        (*texts[t][:2], 0, [a], n, None)
+        for t, a, n in zip(text[first].tolist(), start[first].tolist(), count.tolist(), strict=True)
+    ]
+    compare = np.flatnonzero(known & ~whole)
+    compare = compare[np.lexsort((key[compare], text[compare]))]
+    opens = np.ones(len(compare), bool)
+    opens[1:] = (np.diff(key[compare]) != 0) | (np.diff(text[compare]) != 0)
+    opens = np.flatnonzero(opens)
+    alike, places = compare[opens], start[compare].tolist()
+    ends = np.append(opens[1:], len(compare))[: len(opens)].tolist()
+    facts = (text[alike].tolist(), tag[alike].view(np.int64).tolist(), strings[alike].tolist(), opens.tolist(), ends)
+    for t, anchor, n, i, end in zip(*facts, strict=True):
+        a = places[i]
+        rows.append((*texts[t][:2], anchor, places[i:end], n, texts[t][2][a : a + n + LENGTH - 1]))
+    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.int32(), pa.binary())
+    return pa.RecordBatch.from_arrays(
+        [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)],
+        ["id", "text_hash", "tag", "starts", "strings", "bytes"],
+    )
 
 
 def _compare_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
