@@ -183,15 +183,31 @@ def run_daily_chain(
     return root, table, latest
 
 
+def _run_unnamed_chain(spark: SparkSession, tables_dir: str, start: str, end: str) -> tuple[str, str | None]:
+    """Run the chain with a history table of its own and take that table out of the catalog again.
+
+    The snapshots stay.  Returns (root, newest snapshot).
+    """
+    existed = catalog.database_exists(spark, WORK_DATABASE)
+    table = f"{WORK_DATABASE}.history_{uuid.uuid4().hex}"
+    try:
+        root, _, latest = run_daily_chain(spark, tables_dir, start, end, history_table=table)
+    finally:
+        catalog.drop_table(spark, table)
+        if not existed:
+            catalog.drop_database(spark, WORK_DATABASE)
+    return root, latest
+
+
 def chained_daily_merge(spark: SparkSession, tables_dir: str, start: str = SPAN_START, end: str = SPAN_END) -> DataFrame:
     """The history after one daily merge per day of the span, each reading the previous snapshot."""
-    _, _, latest = run_daily_chain(spark, tables_dir, start, end)
+    _, latest = _run_unnamed_chain(spark, tables_dir, start, end)
     return spark.read.parquet(latest).select(*HISTORY_COLUMNS) if latest else _history(spark, tables_dir)
 
 
 def snapshot_series(spark: SparkSession, tables_dir: str, start: str = SPAN_START, end: str = SPAN_END) -> DataFrame:
     """Every daily snapshot of the chain, each tagged with its date."""
-    root, _, _ = run_daily_chain(spark, tables_dir, start, end)
+    root, _ = _run_unnamed_chain(spark, tables_dir, start, end)
     return chain.snapshot_series(spark, root)
 
 
