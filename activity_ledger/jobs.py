@@ -307,6 +307,11 @@ def user_churn_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.churn_by_cohort(end_of_span_history(spark, tables_dir), SPAN_START, SPAN_END)
 
 
+def user_visits(spark: SparkSession, tables_dir: str, pause_minutes: int = 30) -> DataFrame:
+    """Visits of each user: start, end, views and distinct pages."""
+    return profile.user_visits(_views(spark, tables_dir), pause_minutes)
+
+
 def email_variant_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users split across emails that differ only by case or surrounding white space."""
     return profile.email_variant_collisions(_views(spark, tables_dir), _history(spark, tables_dir))
@@ -388,6 +393,14 @@ def validated_etl_run(spark: SparkSession, tables_dir: str, process_date: str =
     return spark.read.parquet(out)
 
 
+def redelivered_batch_correction(spark: SparkSession, tables_dir: str, process_date: str = PROCESS_DATE) -> DataFrame:
+    """The end-of-span history after one day's files were delivered again and replace its old batch."""
+    lines = load(spark, tables_dir, "page_view_lines").where(F.col("file_path").contains(process_date))
+    delivered = quarantine.accepted_rows(quarantine.parse_lines(lines))
+    feed = merge.replace_batch(_views(spark, tables_dir), delivered, process_date)
+    return merge.catch_up_merge(_history(spark, tables_dir), feed, SPAN_START, SPAN_END)
+
+
 def manifest_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The load manifest's target names, schema status and reader options."""
     return ingest.validate_manifest(load(spark, tables_dir, "ingest_manifest"), load(spark, tables_dir, "schema_fields"))

@@ -232,6 +232,17 @@ def catch_up_merge(history: DataFrame, page_views: DataFrame, start: DateLike, e
     return recompute_history(history, days)
 
 
+def replace_batch(page_views: DataFrame, delivered: DataFrame, day: DateLike) -> DataFrame:
+    """The batch feed with one day's rows replaced by those of a new delivery.
+
+    Merging the result gives the history as if the old delivery had never
+    been counted, however often the replacement is repeated.
+    """
+    columns = [EMAIL, PAGES, BATCH_DATE]
+    others = page_views.where(~F.col(BATCH_DATE).eqNullSafe(date_column(day))).select(*columns)
+    return others.unionByName(delivered.select(EMAIL, PAGES, date_column(day).alias(BATCH_DATE)))
+
+
 def merge_change_set(history: DataFrame, batch: DataFrame, process_date: DateLike) -> DataFrame:
     """Rows of a daily merge that the batch touched, tagged 'update' or 'insert'.
 

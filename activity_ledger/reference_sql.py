@@ -372,3 +372,21 @@ SELECT DISTINCT database, 'database', true, false FROM m WHERE database IS NOT N
 """
 
 RUNNING_VIEW_COUNTS = "SELECT email, count(*) AS views, max(batch_date) AS last_batch_date FROM page_views GROUP BY email"
+
+USER_VISITS = """
+WITH gaps AS (
+  SELECT email, pages, view_ts, view_ts - lag(view_ts) OVER (PARTITION BY email ORDER BY view_ts) AS gap
+  FROM page_views WHERE email IS NOT NULL AND view_ts IS NOT NULL
+), numbered AS (
+  SELECT *, count(*) FILTER (gap > INTERVAL 30 MINUTE) OVER (PARTITION BY email ORDER BY view_ts) AS visit FROM gaps
+)
+SELECT email, min(view_ts) AS started_at, max(view_ts) AS ended_at, count(*) AS views, count(DISTINCT pages) AS distinct_pages
+FROM numbered GROUP BY email, visit
+"""
+
+HISTORY_WITHOUT_REPEATED_KEYS = """
+SELECT email, sum(page_view)::BIGINT AS page_view, min(created_date) AS created_date, max(last_active) AS last_active
+FROM user_pageviews WHERE email IS NOT NULL GROUP BY email
+UNION ALL
+SELECT email, page_view, created_date, last_active FROM user_pageviews WHERE email IS NULL
+"""

@@ -230,3 +230,16 @@ def test_both_join_forms_give_equal_rows(spark):
     activity = merge.daily_activity(batch, "2024-01-21")
     one, two = (merge.merge_activity(history, activity, "branch", split_hot_keys=split) for split in (False, True))
     assert rows(one) == rows(two)
+
+
+def test_a_redelivered_batch_replaces_the_old_one(spark):
+    history, views, start, end = random_inputs(31, days=4)
+    day = start + dt.timedelta(days=1)
+    again = [("u1", "/p"), ("only-here", None), (None, None), (None, "/q")]
+    h, v = spark.createDataFrame(history, HISTORY_SCHEMA), spark.createDataFrame(views, VIEWS_SCHEMA)
+    delivered = spark.createDataFrame(again, BATCH_SCHEMA)
+    want = [r for r in views if r[2] != day] + [(*r, day, None) for r in again]
+    want = sorted(rows(merge.recompute_history(h, spark.createDataFrame(want, VIEWS_SCHEMA))), key=key)
+    feed = merge.replace_batch(v, delivered, day)
+    for corrected in (feed, merge.replace_batch(feed, delivered, day)):
+        assert sorted(rows(merge.catch_up_merge(h, corrected, start, end)), key=key) == want

@@ -41,6 +41,8 @@ CASES = {
     "late_arrivals": sql.LATE_ARRIVALS,
     "history_quality_report": sql.HISTORY_PROFILE,
     "history_duplicate_keys": sql.HISTORY_DUPLICATE_KEYS,
+    "duplicate_key_resolution": sql.HISTORY_WITHOUT_REPEATED_KEYS,
+    "user_visits": sql.USER_VISITS,
     "email_variant_collisions": sql.EMAIL_VARIANTS,
     "sort_all_columns": sql.CANONICAL_POSITIONS,
     "table_diff": sql.HISTORY_VS_MIRROR,
