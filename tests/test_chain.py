@@ -2,6 +2,7 @@ import contextlib
 import datetime as dt
 import io
 
+from activity_ledger import jobs
 from activity_ledger.operators import merge, profile
 from activity_ledger.plans import chain
 from conftest import HISTORY_SCHEMA, VIEWS_SCHEMA, rows
@@ -120,3 +121,10 @@ def test_bucketed_chain_joins_history_without_shuffling_it(spark, work):
     finally:
         spark.sql("DROP TABLE IF EXISTS bucket_db.history")
         spark.sql("DROP DATABASE IF EXISTS bucket_db")
+
+
+def test_chain_jobs_leave_the_catalog_as_it_was(spark, data_dir):
+    before = {db.name for db in spark.catalog.listDatabases()}
+    series = jobs.snapshot_series(spark, f"{data_dir}/sf0.001", "2024-03-01", "2024-03-02")
+    assert {db.name for db in spark.catalog.listDatabases()} == before
+    assert series.select("snapshot_date").distinct().count() == 2
