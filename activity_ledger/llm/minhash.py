@@ -9,10 +9,12 @@ similarity.  A text with much weight needs only the first moments of the
 throw, so a signature costs about the same for any length of text.
 
 Signatures are cut into bands, and texts with an equal band are candidates.
-Within a bucket each text is compared with two others, the bucket's smallest
-and largest, never with all; which two these are differs from band to band.
-The comparison is exact, on the full sets of shingles.  Linked texts and
-their copies form classes.
+Within a bucket all texts are first compared with one pivot, the text that
+meets the most others in its buckets, such as the original of many variants.
+Buckets whose texts are then of one class are settled.  The others go on with
+more pivots, until any two texts of a bucket are of one class, were compared,
+or differ too much in size to be similar.  The comparison is exact, on the
+full sets of shingles.  Linked texts and their copies form classes.
 """
 
 from __future__ import annotations
@@ -33,6 +35,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 20, 6  # a pair with similarity 0.8 shares a band with probability 0.998
 
+#: Each round compares a bucket's texts with this many times the pivots of the round before.
+MORE_PIVOTS = 8
+
 #: Tables of up to this many keys (16 to 48 bytes each) are sent to every executor; larger ones are shuffled.
 BROADCAST_KEYS = 1_000_000
 
@@ -123,9 +128,10 @@ def _signed(counted: bool):
                 keys = _band_keys(signatures(of, element, weight, end - start, BANDS * ROWS))
                 some = np.bincount(of, minlength=end - start) > 0
                 bands = [k if s else None for k, s in zip(keys, some, strict=True)]
+                size = np.bincount(of, weight, minlength=end - start)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), part.column("digest"), pa.array(bands, pa.list_(pa.int64()))],
-                    ["id", "digest", "bands"],
+                    [part.column("id"), part.column("digest"), pa.array(bands, pa.list_(pa.int64())), pa.array(size, pa.float64())],
+                    ["id", "digest", "bands", "size"],
                 )
 
     return signed
@@ -171,6 +177,44 @@ def _sized(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_KEYS else df
 
 
+def _links(pairs: DataFrame, sets: DataFrame, similar: float, counted: bool) -> DataFrame:
+    """The pairs that are similar enough."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sets = sets.join(_sized(wanted), "node", "left_semi")
+    first = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
+    second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
+    compared = pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y")
+    return keep(compared.mapInArrow(_similar(similar, counted), "a bigint, b bigint"), "minhash-links")
+
+
+def _linked(members: DataFrame, sets: DataFrame, similar: float, counted: bool) -> DataFrame:
+    """Map nodes to the smallest node that links within buckets lead to, as ``components`` does.
+
+    ``members`` has a row per bucket and node.  A pivot leaves its bucket once
+    it was compared with the rest, and a bucket of one class is done.
+    """
+    classes = members.select("node", F.col("class").alias("component")).limit(0)
+    pivots = 1
+    while not members.isEmpty():
+        nth = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("degree"), "node"))
+        chosen = members.withColumn("nth", nth).where(F.col("nth") <= pivots).drop("nth", "degree")
+        chosen = keep(chosen, "minhash-pivots")
+        # No two sets are more similar than their sizes.
+        near = members.alias("m").join(chosen.alias("p"), "bucket").where("m.class <> p.class")
+        near = near.where(F.least("m.size", "p.size") / F.greatest("m.size", "p.size") >= similar)
+        pairs = near.select(F.least("m.node", "p.node").alias("a"), F.greatest("m.node", "p.node").alias("b")).distinct()
+        links = _links(keep(pairs, "minhash-pairs"), sets, similar, counted)
+        if not links.isEmpty():
+            classes = components(classes.toDF("a", "b").unionByName(links))
+
+        rest = members.join(chosen, ["bucket", "node"], "left_anti").drop("class").join(classes, "node", "left")
+        rest = rest.select("bucket", "node", "size", "degree", F.coalesce("component", "node").alias("class"))
+        mixed = rest.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+        members = keep(rest.join(mixed, "bucket", "left_semi"), "minhash-members")
+        pivots *= MORE_PIVOTS
+    return classes
+
+
 def near_duplicates(
     docs: DataFrame, *, key: str = "doc_id", text: str = "text", similar: float = SIMILARITY, counted: bool = False
 ) -> DataFrame:
@@ -190,25 +234,22 @@ def near_duplicates(
     plain = docs.select(
         F.col(key).cast("long").alias("id"), F.md5(value.cast("binary")).alias("digest"), F.lower(value).cast("binary").alias("text")
     )
-    rows = keep(plain.mapInArrow(_signed(counted), "id bigint, digest string, bands array<bigint>"), "minhash-signatures")
-    nodes = rows.groupBy("digest").agg(F.first("bands").alias("bands"))
-    nodes = keep(nodes.select(F.monotonically_increasing_id().alias("node"), "digest", "bands"), "minhash-nodes")
+    rows = keep(plain.mapInArrow(_signed(counted), "id bigint, digest string, bands array<bigint>, size double"), "minhash-signatures")
+    nodes = rows.groupBy("digest").agg(F.first("bands").alias("bands"), F.first("size").alias("size"))
+    nodes = keep(nodes.select(F.monotonically_increasing_id().alias("node"), "digest", "bands", "size"), "minhash-nodes")
 
-    buckets = nodes.select("node", F.explode("bands").alias("bucket"))
-    ends = buckets.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    near = buckets.join(ends, "bucket").select("node", F.explode(F.array("low", "high")).alias("other")).where("node <> other")
-    pairs = near.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-    pairs = keep(pairs, "minhash-pairs")
+    buckets = nodes.select("node", "size", F.explode("bands").alias("bucket"))
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    met = keep(buckets.join(shared, "bucket"), "minhash-buckets")
+    degrees = met.groupBy("node").agg(F.sum("members").alias("degree"))
+    members = met.join(degrees, "node").select("bucket", "node", "size", "degree", F.col("node").alias("class"))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "digest"), "node")
+    wanted = degrees.select("node").join(nodes.select("node", "digest"), "node")
     texts = plain.join(_sized(wanted), "digest").select("node", "text")
-    sets = keep(texts.mapInArrow(_shingle_sets, "node bigint, shingles binary"), "minhash-shingles").dropDuplicates(["node"])
-    first = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
-    second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
-    compared = pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y")
-    links = keep(compared.mapInArrow(_similar(similar, counted), "a bigint, b bigint"), "minhash-links")
+    sets = texts.mapInArrow(_shingle_sets, "node bigint, shingles binary").dropDuplicates(["node"])
+    linked = _linked(keep(members, "minhash-members"), keep(sets, "minhash-shingles"), similar, counted)
 
-    classes = nodes.select("node", "digest").join(components(links), "node", "left")
+    classes = nodes.select("node", "digest").join(linked, "node", "left")
     classes = classes.select("digest", F.coalesce("component", "node").alias("class"))
     members = rows.select("id", "digest").join(classes, "digest")
     members = keep(members.select("id", "digest", "class", F.monotonically_increasing_id().alias("row")), "minhash-classes")

@@ -116,6 +116,34 @@ def test_near_duplicates_match_set_similarity(docs, empty):
     assert minhash.one_of_each(empty).count() == 0
 
 
+def test_variants_join_the_class_of_their_original(spark):
+    # Made-up texts: the variants are similar to the original, but less so to one another.
+    original, rng = prose(11, 300).split(), random.Random(12)
+    rows = [(500, " ".join(original))]
+    for i in range(1000):
+        words = list(original)
+        for at in rng.sample(range(5, 295), 5):
+            words[at] = f"changed{i}x{at}"
+        rows.append((i if i < 500 else i + 1, " ".join(words)))
+    shingles = lambda text: {tuple(text.split()[i : i + 5]) for i in range(296)}
+    whole = shingles(rows[0][1])
+    alike = {i for i, text in rows if len(whole & (s := shingles(text))) / len(whole | s) >= 0.8}
+    assert len(alike) > 990
+    got = minhash.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert alike <= {r.id for r in got if r.class_id == min(alike)}
+
+
+def test_all_pairs_of_a_bucket_are_settled(spark):
+    # Made-up sets: a chain of 40 in one bucket, each similar to its neighbours only, and a stranger.
+    import numpy as np
+
+    sets = [np.arange(10 * i, 10 * i + 100, dtype=np.uint64) for i in range(40)] + [np.arange(9000, 9100, dtype=np.uint64)]
+    packed = [(i, bytearray(s.tobytes() + np.ones(100, np.uint32).tobytes())) for i, s in enumerate(sets)]
+    members = spark.createDataFrame([(1, i, 100.0, 41, i) for i in range(41)], "bucket long, node long, size double, degree long, class long")
+    found = minhash._linked(members, spark.createDataFrame(packed, "node long, shingles binary"), 0.8, False)
+    assert {(r.node, r.component) for r in found.collect()} == {(i, 0) for i in range(1, 40)}
+
+
 def test_signatures_estimate_weighted_similarity():
     import numpy as np
 
