@@ -33,6 +33,14 @@ DIGIT_SEPARATOR = r"[.,](?<=\d.)(?=\d)"
 NUMBER_WITH_UNIT = rf"(\d) ?(?:{'|'.join(UNITS)})\b"
 CAPITALISED_WITHIN_SENTENCE = r"\p{Lu}(?<=[\p{L}\d,;] .)[\p{L}\p{M}]*"
 
+#: Words that open sentences without being names, besides the benchmark's own most frequent words.
+FIRST_WORDS = (
+    "a after all an and are as at because before both but by can do does each every find for from given he her his how "
+    "however if in is it its let my of on one our she since so some suppose that the their then there these they this "
+    "those to we what when where which while who why with you your"
+).split()
+COMMON_WORDS = 2000
+
 #: Benchmarks of up to this many windows are sent to every executor (16 bytes a window); larger ones are shuffled.
 BROADCAST_WINDOWS = 4_000_000
 
@@ -48,13 +56,27 @@ def values(text: Column) -> Column:
     return F.split(_even(text), BETWEEN_WORDS)
 
 
-def template(text: Column) -> Column:
+def common_words(texts: DataFrame, text: str) -> list[str]:
+    """Frequent words that are written in lower case more often than as a name."""
+    plain = texts.select(_even(F.col(text)).alias("text"))
+    small = plain.select(F.explode(F.split("text", BETWEEN_WORDS)).alias("word"), F.lit(1).alias("n"))
+    names = F.regexp_extract_all("text", F.lit(CAPITALISED_WITHIN_SENTENCE), F.lit(0))
+    large = plain.select(F.explode(names).alias("word")).select(F.lower("word").alias("word"), F.lit(-1).alias("n"))
+    counted = small.where(F.col("word").rlike(r"^\p{Ll}+$")).unionByName(large).groupBy("word").agg(F.sum("n").alias("n"))
+    frequent = counted.where("n > 0").orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()
+    return sorted({*FIRST_WORDS, *(r["word"] for r in frequent)})
+
+
+def template(text: Column, common: list[str]) -> Column:
     """The words of a text in lower case, with placeholders for numbers, names and units.
 
-    A name is a capitalised word within a sentence; a unit follows a number.
+    A name is a capitalised word within a sentence, or one at its beginning
+    that is not in ``common``; a unit follows a number.
     """
     unnamed = F.regexp_replace(_even(text), CAPITALISED_WITHIN_SENTENCE, NAME)
-    return F.split(F.lower(F.regexp_replace(unnamed, r"\d+", NUMBER)), BETWEEN_WORDS)
+    words = F.split(F.regexp_replace(unnamed, r"\d+", NUMBER), BETWEEN_WORDS)
+    capital = lambda w: F.substring(w, 1, 1) != F.lower(F.substring(w, 1, 1))
+    return F.transform(words, lambda w: F.when(capital(w) & ~F.lower(w).isin(common), NAME).otherwise(F.lower(w)))
 
 
 def find_leaks(
@@ -77,13 +99,14 @@ def find_leaks(
     Items of fewer than ``window`` words, NULL texts and empty texts take part
     in no pair.  Repeated rows of either table give one pair.
     """
+    common = common_words(benchmark, item_text)
     identity = [F.col(key).alias("doc"), F.xxhash64(F.col(text)).alias("text_hash")]
     trimmed = F.regexp_replace(F.col(item_text), f"^{BETWEEN_WORDS}|{BETWEEN_WORDS}$", "")
     items = benchmark.select(
         F.col(item_key).alias("item"),
         F.xxhash64(F.col(item_text)).alias("version"),
         values(trimmed).alias("values"),
-        template(trimmed).alias("template"),
+        template(trimmed, common).alias("template"),
     ).dropDuplicates(["item", "version"])
     items = keep(add_rolling_hashes(items, "template", window, "hashes").where(F.size("hashes") > 0), "benchmark-items")
     grams = items.select(
@@ -94,7 +117,7 @@ def find_leaks(
         places = F.broadcast(places)
 
     # The outer form keeps Spark from splitting every text a second time to drop texts without windows.
-    windows = add_rolling_hashes(docs.select(*identity, template(F.col(text)).alias("words")), "words", window, "hashes")
+    windows = add_rolling_hashes(docs.select(*identity, template(F.col(text), common).alias("words")), "words", window, "hashes")
     windows = windows.select("doc", "text_hash", F.posexplode_outer("hashes").alias("at", "hash"))
     # The alignment of an item in a document is the offset with the most matches.
     pair = ["doc", "text_hash", "item", "version", "windows"]

@@ -216,6 +216,14 @@ def test_leaks_are_found_with_other_values(spark):
     assert decontamination.find_leaks(docs.limit(0), bench).count() == 0
 
 
+def test_leaks_are_found_with_other_names_at_sentence_starts(spark):
+    # A made-up question.
+    item = "Mary has 5 apples. Mary gives 2 of them to John. Mary then buys 7 more. How many apples does she have now"
+    docs = spark.createDataFrame([(1, item.replace("Mary", "Susan")), (None, item)], "doc_id bigint, text string")
+    bench = spark.createDataFrame([(7, item)], "item_id bigint, text string")
+    assert {r.doc for r in decontamination.find_leaks(docs, bench).collect()} == {1, None}
+
+
 def test_license_phrases_and_changed_notices(spark):
     notice = licenses.NOTICES["mit"].split()
     changed = " ".join([*notice[:10], "gladly", *notice[10:]])
