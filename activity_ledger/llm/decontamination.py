@@ -6,7 +6,9 @@ have the same template, and hash-joining their word windows finds the copy.
 
 A template alone would also match text that only shares a sentence pattern.
 So a question's slots are checked: wherever it repeats a value, the copy must
-repeat one too, and different values must stay different.
+repeat one too, and different values must stay different.  A document may hold
+the question several times and with words added in between; one consistent copy
+is enough.
 """
 
 from __future__ import annotations
@@ -118,64 +120,76 @@ def find_leaks(
 
     # The outer form keeps Spark from splitting every text a second time to drop texts without windows.
     windows = add_rolling_hashes(docs.select(*identity, template(F.col(text), common).alias("words")), "words", window, "hashes")
-    windows = windows.select("doc", "text_hash", F.posexplode_outer("hashes").alias("at", "hash"))
-    # The alignment of an item in a document is the offset with the most matches.
+    windows = windows.select("doc", "text_hash", F.explode_outer("hashes").alias("hash"))
     pair = ["doc", "text_hash", "item", "version", "windows"]
-    aligned = (
+    found = (
         windows.join(places, "hash")
-        .select("doc", "text_hash", "at", F.inline("places"))
-        .groupBy(*pair, "place")
-        .agg(F.min("at").alias("at"))
-        .groupBy(*pair, (F.col("at") - F.col("place")).alias("offset"))
-        .agg(F.count("*").alias("found"))
+        .select("doc", "text_hash", F.inline("places"))
+        .select(*pair, "place")
+        .distinct()
         .groupBy(*pair)
-        .agg((F.sum("found") / F.col("windows")).alias("coverage"), F.max_by("offset", "found").alias("offset"))
+        .agg((F.count("*") / F.col("windows")).alias("coverage"))
         .where(F.col("coverage") >= coverage)
     )
-    aligned = keep(aligned, "benchmark-matches")
-    return _consistent(aligned, docs.select(*identity, F.col(text).alias("text")), items)
-
-
-def _consistent(pairs: DataFrame, docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Drop pairs whose slots do not correspond one to one."""
-    slots = items.select(
-        "item",
-        "version",
-        F.filter(
-            F.transform("template", lambda t, i: F.struct(t.alias("type"), i.alias("place"), F.get("values", i).alias("value"))),
-            lambda s: s["type"].isin(NUMBER, NAME),
-        ).alias("slots"),
-    ).where(F.size("slots") > 0)
-    filled = (
-        pairs.join(slots, ["item", "version"])
-        .join(docs.dropDuplicates(["doc", "text_hash"]), ["doc", "text_hash"])
-        .withColumn("words", values(F.col("text")))
-        .select(
-            "doc",
-            "text_hash",
-            "item",
-            "version",
-            F.explode(
-                F.transform("slots", lambda s: F.struct(s["value"].alias("value"), F.get("words", s["place"] + F.col("offset")).alias("other")))
-            ).alias("slot"),
-        )
+    found = keep(found, "benchmark-matches")
+    texts = docs.select(identity[1], F.col(text).alias("text")).join(found.select("text_hash").distinct(), "text_hash", "left_semi")
+    texts = texts.dropDuplicates(["text_hash"]).select(
+        "text_hash", values(F.col("text")).alias("values"), template(F.col("text"), common).alias("template")
+    )
+    texts = add_rolling_hashes(texts, "template", window, "hashes")
+    copies = _consistent_copies(found.select("text_hash", "version").distinct(), texts, items, window, coverage)
+    kept = found.join(copies, ["text_hash", "version"], "left_semi")
+    return kept.groupBy("doc", "text_hash", "item").agg(F.max("coverage").alias("coverage"))
+
+
+def _consistent_copies(pairs: DataFrame, texts: DataFrame, items: DataFrame, window: int, coverage: float) -> DataFrame:
+    """The pairs of a text and an item of which some copy fills the item's slots one to one.
+
+    Each offset at which a window matches is tried as the place of a copy.  The
+    copy consists of each window's match nearest to it, at most about twice the
+    item's length away, so that words may be added or left out in between.
+    """
+    said = lambda h, i: F.struct(h.alias("hash"), F.slice("values", i + 1, window).alias("said"))
+    slots = lambda i: F.filter(
+        F.transform(
+            F.sequence(F.lit(0), F.lit(window - 1)),
+            lambda k: F.struct(
+                k.alias("nth"), (i + k).alias("slot"), F.get("template", i + k).alias("type"), F.get("values", i + k).alias("value")
+            ),
+        ),
+        lambda s: s["type"].isin(NUMBER, NAME),
+    )
+    asked = lambda h, i: F.struct(h.alias("hash"), slots(i).alias("slots"))
+    in_text = texts.select("text_hash", F.posexplode(F.transform("hashes", said)).alias("at", "w")).select("text_hash", "at", "w.*")
+    in_item = items.dropDuplicates(["version"]).select(
+        "version", F.size("hashes").alias("windows"), F.posexplode(F.transform("hashes", asked)).alias("place", "w")
     )
+    matches = pairs.join(in_item.select("version", "windows", "place", "w.*"), "version").join(in_text, ["text_hash", "hash"])
+    matches = matches.withColumn("offset", F.col("at") - F.col("place"))
+    matches = keep(matches.withColumn("cell", F.floor(F.col("offset") / (2 * F.col("windows")))), "benchmark-windows")
+
+    copy = ["text_hash", "version", "anchor"]
+    around = F.explode(F.array(*[F.col("cell") + i for i in (-1, 0, 1)])).alias("cell")
+    anchors = matches.select("text_hash", "version", F.col("offset").alias("anchor"), "cell").distinct().select(*copy, around)
+    away = F.struct(F.abs(F.col("offset") - F.col("anchor")).alias("away"), "offset")
+    near = matches.join(anchors, ["text_hash", "version", "cell"]).groupBy(*copy, "windows", "place")
+    near = near.agg(F.min_by(F.struct("said", "slots"), away).alias("w"), F.min(away).alias("away"))
+    near = keep(near.select(*copy, "windows", "away", "w.*"), "benchmark-copies")
+    whole = near.groupBy(*copy, "windows").agg(F.count("*").alias("found")).where(F.col("found") / F.col("windows") >= coverage)
+
+    filled = near.select(*copy, "away", "said", F.explode("slots").alias("s"))
+    link = F.struct(F.col("s.value").alias("value"), F.get("said", F.col("s.nth")).alias("other"))
+    filled = filled.groupBy(*copy, "s.slot").agg(F.min_by(link, "away").alias("link"))
     broken = (
-        filled.groupBy("doc", "text_hash", "item", "version")
+        filled.groupBy(*copy)
         .agg(
-            F.count_distinct("slot.value").alias("values"),
-            F.count_distinct("slot.other").alias("others"),
-            F.count_distinct("slot").alias("links"),
+            F.count_distinct("link.value").alias("values"),
+            F.count_distinct("link.other").alias("others"),
+            F.count_distinct("link").alias("links"),
         )
         .where("links > values or links > others")
     )
-    same = ["text_hash", "item", "version"]
-    kept = pairs.alias("p").join(
-        broken.alias("b"),
-        F.col("p.doc").eqNullSafe(F.col("b.doc")) & F.expr(" and ".join(f"p.{c} <=> b.{c}" for c in same)),
-        "left_anti",
-    )
-    return kept.groupBy("doc", "text_hash", "item").agg(F.max("coverage").alias("coverage"))
+    return whole.join(broken, copy, "left_anti").select("text_hash", "version").distinct()
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:

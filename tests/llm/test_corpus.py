@@ -224,6 +224,19 @@ def test_leaks_are_found_with_other_names_at_sentence_starts(spark):
     assert {r.doc for r in decontamination.find_leaks(docs, bench).collect()} == {1, None}
 
 
+def test_any_consistent_copy_is_a_leak(spark):
+    # A made-up question, after a variant whose values do not fit, and with a word added before a repeated name.
+    item = "When Anna buys 3 apples and 5 pears for 3 friends, how many pieces of fruit does Anna carry home today after the long walk back from the market in town"
+    rows = [
+        (1, item.replace("3 friends", "9 friends") + ". " + item),
+        (2, item.replace("does Anna", "does little Anna")),
+        (3, item.replace("3 friends", "9 friends")),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    bench = spark.createDataFrame([(7, item)], "item_id bigint, text string")
+    assert {r.doc for r in decontamination.find_leaks(docs, bench).collect()} == {1, 2}
+
+
 def test_license_phrases_and_changed_notices(spark):
     notice = licenses.NOTICES["mit"].split()
     changed = " ".join([*notice[:10], "gladly", *notice[10:]])
