@@ -17,6 +17,7 @@ from activity_ledger.llm import (
     licenses,
     minhash,
     mixing,
+    quality,
     secrets,
     suffix_dedup,
     toxicity,
@@ -26,6 +27,7 @@ from activity_ledger.llm.tables import load
 from activity_ledger.workspace import new_work_dir
 
 TOXIC_FROM = 0.3
+GOOD_FROM = 0.5
 
 
 def mix_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,3 +118,16 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("found.score") >= TOXIC_FROM).cast("int").alias("predicted"),
         F.size("found.spans").alias("toxic_spans"),
     )
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of each document from a model that has not seen the held-out third's labels."""
+    measured = quality.measure_texts(load(spark, tables_dir, "documents"))
+    trusted = load(spark, tables_dir, "labels").where("quality = 1").where(~quality.held_out(F.col("doc_id")))
+    scored = quality.score_measured(measured, quality.train(measured, trusted.select("doc_id").distinct()))
+    return scored.select(
+        F.col("key").alias("doc_id"),
+        quality.held_out(F.col("key")).alias("held_out"),
+        "score",
+        (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"),
+    )
