@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from activity_ledger.functions.dates import strict_date
 from activity_ledger.operators import compare, merge, profile, quarantine, sketches
-from activity_ledger.plans import chain, daily_job, ingest, runs
+from activity_ledger.plans import chain, compaction, daily_job, ingest, runs
 from activity_ledger.schemas import (
     BATCH_DATE,
     EMAIL,
@@ -365,10 +365,7 @@ def csv_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     with each line's status.
     """
     parsed = quarantine.parse_lines(load(spark, tables_dir, "page_view_lines"))
-    folder = new_work_dir(spark, "csv-quarantine")
-    parsed.where(F.col("status") == quarantine.OK).write.parquet(f"{folder}/batch")
-    parsed.where(F.col("status") != quarantine.OK).write.parquet(f"{folder}/quarantine")
-    return spark.read.schema(parsed.schema).parquet(f"{folder}/batch", f"{folder}/quarantine")
+    return quarantine.write_parsed(parsed, new_work_dir(spark, "csv-quarantine")).drop("line")
 
 
 def csv_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -409,6 +406,23 @@ def manifest_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- catalog --------------------------------------------------------------------
 
 
+def history_table_compaction(spark: SparkSession, tables_dir: str, buckets: int = 16) -> DataFrame:
+    """The end-of-span history stored as a table with one file per bucket of emails, and each row's bucket.
+
+    The result is checkpointed, and the catalog is left as it was.
+    """
+    existed = catalog.database_exists(spark, WORK_DATABASE)
+    table = f"{WORK_DATABASE}.history_{uuid.uuid4().hex}"
+    history = merge.catch_up_merge(_history(spark, tables_dir), _views(spark, tables_dir), SPAN_START, SPAN_END)
+    try:
+        compaction.compact_history(history, table, new_work_dir(spark, "compacted"), buckets)
+        return compaction.read_with_buckets(spark, table).checkpoint(eager=True)
+    finally:
+        catalog.drop_table(spark, table)
+        if not existed:
+            catalog.drop_database(spark, WORK_DATABASE)
+
+
 def create_database(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The manifest's databases ensured twice; each attempt's before and after state.
 
@@ -492,7 +506,7 @@ def streaming_lines_quarantine(spark: SparkSession, tables_dir: str) -> DataFram
     streams.start_lines_quarantine(
         _stream(spark, tables_dir, "page_view_lines"), f"{root}/accepted", f"{root}/quarantine", f"{root}/checkpoint"
     ).awaitTermination()
-    return streams.quarantine_outputs(spark, f"{root}/accepted", f"{root}/quarantine")
+    return streams.quarantine_outputs(spark, f"{root}/accepted", f"{root}/quarantine").drop("line")
 
 
 # --- sketches --------------------------------------------------------------------

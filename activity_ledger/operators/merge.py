@@ -17,12 +17,10 @@ Semantics kept on purpose:
   the process date even when that moves it backwards.
 
 Plan shape.  The batch side is aggregated first (partial, map-side), so a hot
-email costs one row per task before the shuffle.  The merge itself is a left
-outer join from history to the per-email activity, plus a join of the
-activity to the distinct history keys that finds new emails; both joins use
-the activity's hash partitioning by email, so its shuffle is reused.  With history as the streamed side, a history key
-stored on very many rows can be split by adaptive skew handling, and history
-rows with a NULL email never enter a shuffle because they can never match.
+email costs one row per task before the shuffle.  One full outer join then
+merges the activity into the history, which is shuffled once, or not at all if
+it is stored bucketed by email.  History rows with a NULL email can never match
+and stay out of the join.
 """
 
 from __future__ import annotations

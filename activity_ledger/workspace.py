@@ -7,7 +7,6 @@ executor can read them and they outlive the loss of any one executor.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,8 +39,13 @@ def qualified_location(spark: SparkSession, path: str) -> str:
     """A path with its file system, as Spark will resolve it.
 
     On a cluster a path without a scheme means the default file system, so
-    ``/data/x`` and ``hdfs://host/data/x`` can be one place.
+    ``/data/x`` and ``hdfs://host/data/x`` can be one place.  A relative path
+    starts from that file system's working folder, such as the user's home on
+    HDFS, not from the folder this process runs in.
     """
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    default = hadoop.FileSystem.getDefaultUri(spark.sparkContext._jsc.hadoopConfiguration())
-    return hadoop.Path(path).makeQualified(default, hadoop.Path(os.getcwd())).toString()
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    location = hadoop.Path(path)
+    if not location.isAbsolute():
+        return location.getFileSystem(conf).makeQualified(location).toString()
+    return location.makeQualified(hadoop.FileSystem.getDefaultUri(conf), hadoop.Path("/")).toString()
