@@ -9,11 +9,14 @@ similarity.  A text with much weight needs only the first moments of the
 throw, so a signature costs about the same for any length of text.
 
 Signatures are cut into bands, and texts with an equal band are candidates.
-Within a bucket all texts are first compared with one pivot, the text that
-meets the most others in its buckets, such as the original of many variants.
-Buckets whose texts are then of one class are settled.  The others go on with
-more pivots, until any two texts of a bucket are of one class, were compared,
-or differ too much in size to be similar.  The comparison is exact, on the
+Within a bucket all texts are compared with one pivot, the text that meets the
+most others in its buckets, such as the original of many variants.  That leaves
+pairs of texts of which one at least is not similar to the pivot.  Such a pair
+can only be similar if both differ from the pivot in the same way: without a
+common difference they would be at least as far apart as each is from the
+pivot.  So texts are listed by their differences, and those that have enough in
+common are compared.  The work grows with the texts and their differences, not
+with the pairs in a bucket, and no link is lost.  Comparisons are exact, on the
 full sets of shingles.  Linked texts and their copies form classes.
 """
 
@@ -35,9 +38,6 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 20, 6  # a pair with similarity 0.8 shares a band with probability 0.998
 
-#: Each round compares a bucket's texts with this many times the pivots of the round before.
-MORE_PIVOTS = 8
-
 #: Tables of up to this many keys (16 to 48 bytes each) are sent to every executor; larger ones are shuffled.
 BROADCAST_KEYS = 1_000_000
 
@@ -128,48 +128,65 @@ def _signed(counted: bool):
                 keys = _band_keys(signatures(of, element, weight, end - start, BANDS * ROWS))
                 some = np.bincount(of, minlength=end - start) > 0
                 bands = [k if s else None for k, s in zip(keys, some, strict=True)]
-                size = np.bincount(of, weight, minlength=end - start)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), part.column("digest"), pa.array(bands, pa.list_(pa.int64())), pa.array(size, pa.float64())],
-                    ["id", "digest", "bands", "size"],
+                    [part.column("id"), part.column("digest"), pa.array(bands, pa.list_(pa.int64()))],
+                    ["id", "digest", "bands"],
                 )
 
     return signed
 
 
-def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingles of each text as sorted 8-byte hashes, followed by their counts as 4-byte integers."""
-    for batch in batches:
-        for start, end in chunks(batch.column("text")):
-            part = batch.slice(start, end - start)
-            of, element, count = shingles(part.column("text").to_pylist(), SHINGLE_WORDS)
-            cuts = np.searchsorted(of, np.arange(end - start + 1))
-            sets = [
-                element[a:b].tobytes() + count[a:b].astype(np.uint32).tobytes()
-                for a, b in zip(cuts[:-1], cuts[1:], strict=True)
-            ]
-            yield pa.RecordBatch.from_arrays([part.column("node"), pa.array(sets, pa.binary())], ["node", "shingles"])
-
-
-def similarity(a: bytes, b: bytes, counted: bool = False) -> float:
-    """Jaccard similarity of two sets of shingles, weighted by their counts if ``counted``."""
-    n, m = len(a) // 12, len(b) // 12
-    _, i, j = np.intersect1d(np.frombuffer(a, np.uint64, n), np.frombuffer(b, np.uint64, m), True, True)
-    if not counted:
-        return len(i) / max(n + m - len(i), 1)
-    x, y = np.frombuffer(a, np.uint32, n, 8 * n), np.frombuffer(b, np.uint32, m, 8 * m)
-    shared = np.minimum(x[i], y[j]).sum()
-    return float(shared / max(x.sum() + y.sum() - shared, 1))
-
-
-def _similar(threshold: float, counted: bool):
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shingle_sets(counted: bool):
+    """The shingles of each text as sorted 8-byte hashes; with ``counted``, each repetition has a hash of its own."""
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = zip(batch.column("x"), batch.column("y"), strict=True)
-            alike = [similarity(x.as_py(), y.as_py(), counted) >= threshold for x, y in pairs]
-            yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
+            for start, end in chunks(batch.column("text")):
+                part = batch.slice(start, end - start)
+                of, element, count = shingles(part.column("text").to_pylist(), SHINGLE_WORDS)
+                if counted:
+                    nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                    of, element = np.repeat(of, count), mix(np.repeat(element, count) + (nth << 48).astype(np.uint64))
+                cuts = np.searchsorted(of, np.arange(end - start + 1))
+                found = [np.sort(element[a:b]).tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([part.column("node"), pa.array(found, pa.binary())], ["node", "shingles"])
+
+    return sets
 
-    return similar
+
+def differences(pivot: bytes, other: bytes) -> np.ndarray:
+    """Shingles in one set only."""
+    x, y = np.frombuffer(pivot, np.uint64), np.frombuffer(other, np.uint64)
+    if not len(x):
+        return y
+    place = np.minimum(np.searchsorted(x, y), len(x) - 1)
+    both = x[place] == y
+    lacking = np.ones(len(x), bool)
+    lacking[place[both]] = False
+    return np.concatenate([y[~both], x[lacking]])
+
+
+def _may_differ(similar: float) -> float:
+    """Share of the sum of two sets' sizes that they may differ in and still be similar."""
+    return (1 - similar) / (1 + similar)
+
+
+def _compared(similar: float):
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
+                apart = differences(x.as_py(), y.as_py())
+                total, size = (len(x.as_buffer()) + len(y.as_buffer())) // 8, len(y.as_buffer()) // 8
+                alike = (total - len(apart)) / max(total + len(apart), 1) >= similar
+                rows.append({"alike": alike, "size": size, "apart": len(apart), "items": apart.view(np.int64)})
+            found = pa.RecordBatch.from_pylist(rows, COMPARED)
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), *found.columns], ["a", "b", *COMPARED.names])
+
+    return compared
+
+
+COMPARED = pa.schema([("alike", pa.bool_()), ("size", pa.int64()), ("apart", pa.int64()), ("items", pa.list_(pa.int64()))])
 
 
 def _sized(df: DataFrame) -> DataFrame:
@@ -177,42 +194,67 @@ def _sized(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_KEYS else df
 
 
-def _links(pairs: DataFrame, sets: DataFrame, similar: float, counted: bool) -> DataFrame:
-    """The pairs that are similar enough."""
+def _compare(pairs: DataFrame, sets: DataFrame, similar: float) -> DataFrame:
+    """Compare the shingles of each pair (a, b): whether they are alike, and how b differs from a."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     sets = sets.join(_sized(wanted), "node", "left_semi")
     first = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
     second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
-    compared = pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y")
-    return keep(compared.mapInArrow(_similar(similar, counted), "a bigint, b bigint"), "minhash-links")
+    both = pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y")
+    schema = "a bigint, b bigint, alike boolean, size bigint, apart bigint, items array<bigint>"
+    return keep(both.mapInArrow(_compared(similar), schema), "minhash-compared")
+
 
+def _sharing_differences(compared: DataFrame, classes: DataFrame, similar: float) -> DataFrame:
+    """Pairs of texts that differ from one pivot in the same way, as far as they could be similar.
 
-def _linked(members: DataFrame, sets: DataFrame, similar: float, counted: bool) -> DataFrame:
+    Two similar texts have at least (apart + apart' - may differ) / 2 of their
+    differences in common.  With each text's rare differences listed first, the
+    rarest common one is then early in both lists.  That rules out pairs that
+    only share what many texts do, such as not having the pivot's own changes.
+    """
+    of_class = classes.select(F.col("node").alias("b"), "component")
+    members = compared.join(of_class, "b", "left").withColumn("class", F.coalesce("component", "b"))
+    mixed = members.groupBy("a").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    listed = members.join(mixed, "a", "left_semi").select("a", "b", "class", "size", "apart", F.explode("items").alias("item"))
+    listed = keep(listed, "minhash-differences")
+
+    # Of two texts of different classes one at least is not in the most frequent class of an item's list.
+    tallies = listed.groupBy("a", "item", "class").agg(F.count("*").alias("texts"))
+    heads = tallies.groupBy("a", "item").agg(
+        F.max(F.struct("texts", "class")).alias("most"), F.count("*").alias("classes"), F.sum("texts").alias("texts")
+    )
+    nth = F.row_number().over(Window.partitionBy("a", "b").orderBy("texts", "item"))
+    # A partner of a text is at most 1 / similar times as large, which bounds how far down the list the first can be.
+    furthest = F.floor(F.lit(_may_differ(similar) * (1 + 1 / similar)) * F.col("size") + 1e-6) + 1
+    ranked = listed.join(heads, ["a", "item"]).withColumn("nth", nth).where((F.col("nth") <= furthest) & (F.col("classes") > 1))
+    shared = keep(ranked, "minhash-shared-differences")
+    few = shared.where(F.col("class") != F.col("most.class"))
+    may_differ = F.lit(_may_differ(similar)) * (F.col("x.size") + F.col("y.size"))
+    common = F.ceil((F.col("x.apart") + F.col("y.apart") - may_differ) / 2 - 1e-6)
+    early = [F.col(f"{side}.nth") <= F.col(f"{side}.apart") - common + 1 for side in ("x", "y")]
+    near = F.least("x.size", "y.size") >= F.greatest("x.size", "y.size") * similar - 1e-6
+    same_item = (F.col("x.a") == F.col("y.a")) & (F.col("x.item") == F.col("y.item"))
+    met = few.alias("x").join(shared.alias("y"), same_item & (F.col("x.class") != F.col("y.class")) & near & early[0] & early[1])
+    return met.select(F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b")).distinct()
+
+
+def _linked(members: DataFrame, sets: DataFrame, similar: float) -> DataFrame:
     """Map nodes to the smallest node that links within buckets lead to, as ``components`` does.
 
-    ``members`` has a row per bucket and node.  A pivot leaves its bucket once
-    it was compared with the rest, and a bucket of one class is done.
+    ``members`` has a row per bucket and node.
     """
-    classes = members.select("node", F.col("class").alias("component")).limit(0)
-    pivots = 1
-    while not members.isEmpty():
-        nth = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("degree"), "node"))
-        chosen = members.withColumn("nth", nth).where(F.col("nth") <= pivots).drop("nth", "degree")
-        chosen = keep(chosen, "minhash-pivots")
-        # No two sets are more similar than their sizes.
-        near = members.alias("m").join(chosen.alias("p"), "bucket").where("m.class <> p.class")
-        near = near.where(F.least("m.size", "p.size") / F.greatest("m.size", "p.size") >= similar)
-        pairs = near.select(F.least("m.node", "p.node").alias("a"), F.greatest("m.node", "p.node").alias("b")).distinct()
-        links = _links(keep(pairs, "minhash-pairs"), sets, similar, counted)
-        if not links.isEmpty():
-            classes = components(classes.toDF("a", "b").unionByName(links))
-
-        rest = members.join(chosen, ["bucket", "node"], "left_anti").drop("class").join(classes, "node", "left")
-        rest = rest.select("bucket", "node", "size", "degree", F.coalesce("component", "node").alias("class"))
-        mixed = rest.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-        members = keep(rest.join(mixed, "bucket", "left_semi"), "minhash-members")
-        pivots *= MORE_PIVOTS
-    return classes
+    first = F.min(F.struct((-F.col("degree")).alias("order"), "node")).alias("first")
+    pivots = members.groupBy("bucket").agg(first).select("bucket", F.col("first.node").alias("a"))
+    pairs = members.join(pivots, "bucket").select("a", F.col("node").alias("b")).where("a <> b").distinct()
+    compared = _compare(keep(pairs, "minhash-pairs"), sets, similar)
+    links = compared.where("alike").select("a", "b")
+    classes = components(links)
+    others = keep(_sharing_differences(compared, classes, similar), "minhash-pairs")
+    more = _compare(others, sets, similar).where("alike").select("a", "b")
+    if more.isEmpty():
+        return classes
+    return components(classes.toDF("a", "b").unionByName(more))
 
 
 def near_duplicates(
@@ -234,20 +276,20 @@ def near_duplicates(
     plain = docs.select(
         F.col(key).cast("long").alias("id"), F.md5(value.cast("binary")).alias("digest"), F.lower(value).cast("binary").alias("text")
     )
-    rows = keep(plain.mapInArrow(_signed(counted), "id bigint, digest string, bands array<bigint>, size double"), "minhash-signatures")
-    nodes = rows.groupBy("digest").agg(F.first("bands").alias("bands"), F.first("size").alias("size"))
-    nodes = keep(nodes.select(F.monotonically_increasing_id().alias("node"), "digest", "bands", "size"), "minhash-nodes")
+    rows = keep(plain.mapInArrow(_signed(counted), "id bigint, digest string, bands array<bigint>"), "minhash-signatures")
+    nodes = rows.groupBy("digest").agg(F.first("bands").alias("bands"))
+    nodes = keep(nodes.select(F.monotonically_increasing_id().alias("node"), "digest", "bands"), "minhash-nodes")
 
-    buckets = nodes.select("node", "size", F.explode("bands").alias("bucket"))
+    buckets = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     met = keep(buckets.join(shared, "bucket"), "minhash-buckets")
     degrees = met.groupBy("node").agg(F.sum("members").alias("degree"))
-    members = met.join(degrees, "node").select("bucket", "node", "size", "degree", F.col("node").alias("class"))
+    members = met.join(degrees, "node").select("bucket", "node", "degree")
 
     wanted = degrees.select("node").join(nodes.select("node", "digest"), "node")
     texts = plain.join(_sized(wanted), "digest").select("node", "text")
-    sets = texts.mapInArrow(_shingle_sets, "node bigint, shingles binary").dropDuplicates(["node"])
-    linked = _linked(keep(members, "minhash-members"), keep(sets, "minhash-shingles"), similar, counted)
+    sets = texts.mapInArrow(_shingle_sets(counted), "node bigint, shingles binary").dropDuplicates(["node"])
+    linked = _linked(keep(members, "minhash-members"), keep(sets, "minhash-shingles"), similar)
 
     classes = nodes.select("node", "digest").join(linked, "node", "left")
     classes = classes.select("digest", F.coalesce("component", "node").alias("class"))

@@ -5,6 +5,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,8 +94,6 @@ def test_repeated_bytes_match_brute_force(docs, empty):
 
 
 def test_suffix_arrays_match_sorting():
-    import numpy as np
-
     rng = np.random.default_rng(3)
     for i in range(400):
         data = rng.integers(0, 1 + i % 4, rng.integers(1, 60)).astype(np.uint8) * np.uint8(1 + i % 2 * 84)
@@ -135,18 +134,57 @@ def test_variants_join_the_class_of_their_original(spark):
 
 def test_all_pairs_of_a_bucket_are_settled(spark):
     # Made-up sets: a chain of 40 in one bucket, each similar to its neighbours only, and a stranger.
-    import numpy as np
-
     sets = [np.arange(10 * i, 10 * i + 100, dtype=np.uint64) for i in range(40)] + [np.arange(9000, 9100, dtype=np.uint64)]
-    packed = [(i, bytearray(s.tobytes() + np.ones(100, np.uint32).tobytes())) for i, s in enumerate(sets)]
-    members = spark.createDataFrame([(1, i, 100.0, 41, i) for i in range(41)], "bucket long, node long, size double, degree long, class long")
-    found = minhash._linked(members, spark.createDataFrame(packed, "node long, shingles binary"), 0.8, False)
+    packed = [(i, bytearray(s.tobytes())) for i, s in enumerate(sets)]
+    members = spark.createDataFrame([(1, i, 41) for i in range(41)], "bucket long, node long, degree long")
+    found = minhash._linked(members, spark.createDataFrame(packed, "node long, shingles binary"), 0.8)
     assert {(r.node, r.component) for r in found.collect()} == {(i, 0) for i in range(1, 40)}
 
 
-def test_signatures_estimate_weighted_similarity():
-    import numpy as np
+def components_of(n, linked):
+    """The smallest member that links lead to, for each of n items."""
+    low = list(range(n))
+    changed = True
+    while changed:
+        changed = False
+        for i, j in linked:
+            if low[i] != low[j]:
+                low[i] = low[j] = min(low[i], low[j])
+                changed = True
+    return low
+
+
+@pytest.mark.parametrize("similar", [0.8, 0.85])
+def test_buckets_settle_as_comparing_all_pairs_does(spark, similar):
+    # Made-up sets: families around a common core, whose members share some of their changes.
+    rng, sets = random.Random(21), []
+    core = set(range(120))
+    for family in range(6):
+        base = core - set(rng.sample(range(120), 4 * family)) | {1000 * (family + 1) + i for i in range(4 * family)}
+        for _ in range(35):
+            gone, new = rng.sample(sorted(base), rng.randint(0, 14)), rng.sample(range(9000, 9060), rng.randint(0, 14))
+            sets.append(base - set(gone) | set(new))
+    packed = [(i, bytearray(np.array(sorted(s), np.uint64).tobytes())) for i, s in enumerate(sets)]
+    in_buckets = [(b, i, rng.choice([5, 9])) for i in range(len(sets)) for b in ([1] if i % 3 else [1, 2])]
+    members = spark.createDataFrame(in_buckets, "bucket long, node long, degree long")
+    found = minhash._linked(members, spark.createDataFrame(packed, "node long, shingles binary"), similar)
+    linked = [(i, j) for j in range(len(sets)) for i in range(j) if len(sets[i] & sets[j]) >= similar * len(sets[i] | sets[j])]
+    want = components_of(len(sets), linked)
+    assert len(set(want)) > 3
+    assert {(r.node, r.component) for r in found.collect()} == {(i, low) for i, low in enumerate(want) if low != i}
+
+
+def test_repeated_shingles_can_weigh_by_their_number(spark):
+    # Made-up texts: the same sentence once and forty times, next to words of its own each.
+    sentence = "one two three four five six seven "
+    texts = [sentence * 40 + prose(31, 10), sentence * 40 + prose(32, 10), sentence + prose(31, 10)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    classes = lambda counted: {r.id: r.class_id for r in minhash.near_duplicates(df, counted=counted).collect()}
+    assert classes(True) == {0: 0, 1: 0, 2: 2}
+    assert classes(False)[1] == 1
 
+
+def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(5)
     weights = rng.uniform(0.2, 3.0, (2, 300))
     element = np.arange(300, dtype=np.uint64)
