@@ -5,7 +5,8 @@ where the license templates have it.  A match at document word ``i`` and
 template word ``j`` votes for the diagonal ``i - j``: words copied from a
 template in order all vote for the same one.  Missing or added words move the
 rest of a notice to a diagonal close by, so neighbouring diagonals are merged.
-A merged span is reported when it covers enough of its template.
+The words of each match are compared, not only their hashes, and a merged span
+is reported when it has enough different places of its template.
 
 Short notices ("under the MIT license") must stand complete and in order;
 these are the phrases.  Longer templates may be changed in places.
@@ -13,7 +14,7 @@ these are the phrases.  Longer templates may be changed in places.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from activity_ledger.llm.ngrams import add_rolling_hashes
@@ -48,9 +49,12 @@ def template_grams(spark: SparkSession, phrases: dict[str, str], notices: dict[s
     rows += [(len(rows) + i, label, False, text) for i, (label, text) in enumerate(notices.items())]
     templates = spark.createDataFrame(rows, "template int, label string, phrase boolean, text string")
     grams = add_rolling_hashes(templates.withColumn("words", F.split("text", " ")), "words", GRAM, "hashes")
-    return grams.select(
-        "template", "label", "phrase", F.size("hashes").alias("grams"), F.posexplode("hashes").alias("place", "hash")
-    )
+    placed = grams.select("template", "label", "phrase", F.size("hashes").alias("grams"), "words", F.posexplode("hashes").alias("place", "hash"))
+    return placed.withColumn("words", _run_of_words(F.col("place")))
+
+
+def _run_of_words(place: Column) -> Column:
+    return F.array_join(F.slice("words", place + 1, GRAM), " ")
 
 
 def scan_licenses(
@@ -67,7 +71,7 @@ def scan_licenses(
 
     Returns per input row: ``key``, ``n_words``, and ``spans``, an array of
     (start, label, phrase, score) where ``start`` counts words from 0.  The
-    score of a span is the share of its template's n-grams found.  Diagonals
+    score of a span is the share of its template's n-grams found, each counted once.  Diagonals
     up to ``slack`` words apart are merged, and spans of notices need a score
     of ``coverage``; phrases need all their words.
 
@@ -83,8 +87,8 @@ def scan_licenses(
     )
     hashed = add_rolling_hashes(words, "words", GRAM, "hashes")
     places = F.array_compact(F.transform("hashes", lambda h, i: F.when(h.isin(wanted), i)))
-    found = hashed.select("key", F.size("words").cast("long").alias("n_words"), "hashes", places.alias("places"))
-    grams = F.transform("places", lambda i: F.struct(i.alias("at"), F.get("hashes", i).alias("hash")))
+    found = hashed.select("key", F.size("words").cast("long").alias("n_words"), "words", "hashes", places.alias("places"))
+    grams = F.transform("places", lambda i: F.struct(i.alias("at"), F.get("hashes", i).alias("hash"), _run_of_words(i).alias("words")))
     scanned = keep(
         found.select(F.monotonically_increasing_id().alias("row"), "key", "n_words", grams.alias("grams")),
         "license-grams",
@@ -92,12 +96,12 @@ def scan_licenses(
 
     votes = (
         scanned.select("row", F.explode("grams").alias("gram"))
-        .select("row", "gram.at", "gram.hash")
-        .join(F.broadcast(templates), "hash")
+        .select("row", "gram.at", "gram.hash", "gram.words")
+        .join(F.broadcast(templates), ["hash", "words"])
         .groupBy("row", "template", "label", "phrase", "grams", (F.col("at") - F.col("place")).alias("diagonal"))
-        .agg(F.count("*").alias("votes"), F.min("at").alias("start"))
+        .agg(F.collect_set("place").alias("places"), F.min("at").alias("start"))
     )
-    exact = votes.where("phrase and votes = grams").select(
+    exact = votes.where("phrase and size(places) = grams").select(
         "row", F.col("diagonal").cast("long").alias("start"), "label", "phrase", F.lit(1.0).alias("score")
     )
     along = Window.partitionBy("row", "template").orderBy("diagonal")
@@ -107,8 +111,8 @@ def scan_licenses(
         .withColumn("opens", F.coalesce((step > slack).cast("int"), F.lit(1)))
         .withColumn("span", F.sum("opens").over(along))
         .groupBy("row", "template", "label", "phrase", "grams", "span")
-        .agg(F.sum("votes").alias("votes"), F.min("start").cast("long").alias("start"))
-        .withColumn("score", F.least(F.lit(1.0), F.col("votes") / F.col("grams")))
+        .agg(F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("places"), F.min("start").cast("long").alias("start"))
+        .withColumn("score", F.col("places") / F.col("grams"))
         .where(F.col("score") >= coverage)
         .select("row", "start", "label", "phrase", "score")
     )

@@ -90,7 +90,7 @@ def plan_mix(sized: DataFrame, weights: tuple[float, ...], max_epochs: float) ->
     running = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     reached = bins.withColumn("before", F.coalesce(F.sum("size").over(running), F.lit(0)))
     cut_bin = (
-        reached.join(targets, same(reached, targets))
+        reached.join(targets.where("missing >= 0.5"), same(reached, targets))
         .where((F.col("before") <= F.col("missing")) & (F.col("before") + F.col("size") > F.col("missing")))
         .select(reached["source"], F.col("bin"), (F.col("missing") - F.col("before")).alias("missing"))
     )

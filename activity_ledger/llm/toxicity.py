@@ -19,19 +19,19 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WORDS = re.compile(r"\w+")
 AFFIXES = range(3, 7)
 WINDOW = 32
-MOST_WINDOWS = 2_000
 FARTHEST = 256
 SCORED = "score double, spans array<struct<start:int,end:int,probability:double>>"
 
@@ -180,23 +180,25 @@ class Chain:
         return self.document(marginals), spans
 
 
-def _fit_chain(texts: list[list[str]], toxic: np.ndarray, names: list[str], steps: int = 80) -> Chain:
+def _fit_chain(texts: list[list[str]], toxic: np.ndarray, names: list[str], most_windows: int, steps: int = 80) -> Chain:
     """Maximum-likelihood fit to windows around the words with features, by gradient ascent.
 
-    ``MOST_WINDOWS`` windows are enough for two states; the first ones are taken.
+    The first ``most_windows`` windows are taken.  A text's last window is
+    filled up with words that have no feature.
     """
     column = {f: i for i, f in enumerate(names)}
     kinds: dict[tuple[int, ...], int] = {(): 0}  # words with the same features are one kind
     kind_of: dict[str, int] = {}
     rows, tags = [], []
     for text, label in zip(texts, toxic, strict=True):
-        if len(rows) >= MOST_WINDOWS:
+        if len(rows) >= most_windows:
             break
         for word in set(text).difference(kind_of):
             kind_of[word] = kinds.setdefault(tuple(column[f] for f in features(word) if f in column), len(kinds))
         kind = [kind_of[w] for w in text]
-        for start in range(0, len(kind) - WINDOW + 1, WINDOW):
+        for start in range(0, len(kind), WINDOW):
             window = kind[start : start + WINDOW]
+            window += [0] * (WINDOW - len(window))
             if any(window) or len(rows) % 4 == 0:
                 rows.append(window)
                 tags.append([bool(label) and k > 0 for k in window])
@@ -244,20 +246,23 @@ def _fit_scale(marginals: list[list[float]], toxic: np.ndarray, steps: int = 25)
     return tuple(map(float, w))
 
 
-def fit(texts: Iterable[str | None], toxic: Iterable[int]) -> Chain:
-    """Fit a model to labelled texts.
+def fit(texts: Iterable[str | None], toxic: Iterable[int], most_windows: int = 2_000) -> Chain:
+    """Fit a model to labelled texts, and its chain to ``most_windows`` windows of them.
+
+    Texts are taken in the order of a hash, so the windows are a fair sample.
 
     Repeated texts count once, so that a much-copied document does not make
     all its words telling.  Without labels of both kinds every text gets one
     same score.
     """
-    labelled = sorted({(text or "", int(label)) for text, label in zip(texts, toxic, strict=True)})
+    distinct = {(text or "", int(label)) for text, label in zip(texts, toxic, strict=True)}
+    labelled = sorted(distinct, key=lambda pair: (zlib.crc32(pair[0].encode("utf-8", "replace")), pair))
     words = [WORDS.findall(text.lower()) for text, _ in labelled]
     labels = np.array([label for _, label in labelled], float)
     if not labelled:
         return Chain(scale=(-50.0, 0.0, 0.0))
     names = telling_features(words, labels)
-    chain = _fit_chain(words, labels, names) if names else Chain()
+    chain = _fit_chain(words, labels, names, most_windows) if names else Chain()
     scale = _fit_scale([chain.evidence(w)[1] for w in words], labels)
     return Chain(chain.weights, chain.bias, chain.moves, scale)
 
@@ -267,11 +272,24 @@ def held_out(key: Column) -> Column:
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % 4 == 2
 
 
-def train(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str = "text", label: str = "toxic", most: int = 6_000) -> Chain:
-    """Fit a model to at most ``most`` labelled documents outside the held-out quarter.
-
-    The documents are chosen by a hash of their key, so reruns choose the same
-    ones.  Rows without a label or a key are left out.
+def train(
+    docs: DataFrame,
+    labels: DataFrame,
+    *,
+    key: str = "doc_id",
+    text: str = "text",
+    label: str = "toxic",
+    most: int = 6_000,
+    most_chars: int = 100_000_000,
+    most_windows: int = 2_000,
+) -> Chain:
+    """Fit a model to a bounded sample of labelled documents outside the held-out quarter.
+
+    The sample has at most ``most`` documents and ``most_chars`` code points,
+    none of them in a text with over a hundredth of that.  The chain is fitted
+    to ``most_windows`` windows of 32 words.  The documents are chosen by a
+    hash of their key, so reruns choose the same ones.  Rows without a label or
+    a key are left out.
     """
     chosen = (
         labels.where(F.col(label).isNotNull() & F.col(key).isNotNull() & ~held_out(F.col(key)))
@@ -280,13 +298,18 @@ def train(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str
         .orderBy(F.xxhash64(key), key)
         .limit(most)
     )
-    rows = (
+    found = (
         docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
         .join(F.broadcast(chosen.withColumnRenamed(key, "key")), "key")
-        .select("text", "label")
-        .toPandas()
+        .withColumn("size", F.coalesce(F.length("text"), F.lit(0)))
+        .where(F.col("size") <= most_chars // 100)
     )
-    return fit(rows["text"], rows["label"])
+    # Only the sizes, at most one per chosen document or copy of it, are summed up in one place.
+    sizes = found.select("key", "size").groupBy("key").agg(F.sum("size").alias("size"))
+    upto = F.sum("size").over(Window.orderBy(F.xxhash64("key"), "key").rowsBetween(Window.unboundedPreceding, 0))
+    within = sizes.withColumn("upto", upto).where(F.col("upto") <= most_chars).select("key")
+    rows = found.join(F.broadcast(within), "key").select("text", "label").toPandas()
+    return fit(rows["text"], rows["label"], most_windows)
 
 
 def score_texts(text: Column, model: Chain) -> Column:

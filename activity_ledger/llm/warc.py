@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
-import uuid
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -29,8 +29,11 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 # A gzip member without content. Spark's text writer puts it after each record, and readers pass over it.
 EMPTY_MEMBER = b"\x1f\x8b\x08\x00\x00\x00\x00\x00\x00\x03\x03\x00\x00\x00\x00\x00\x00\x00\x00\x00"
 
+MEMBER_START = b"\x1f\x8b\x08"
+PAGE_ID = re.compile(r"<urn:page:(-?\d+)>")
+
 RECORD = (
-    "record_type string, page_id bigint, refers_to bigint, url string, payload binary, "
+    "record_type string, record_id string, page_id bigint, refers_to bigint, url string, payload binary, "
     "payload_digest string, payload_bytes bigint, intact boolean"
 )
 
@@ -45,8 +48,9 @@ def record_id(page_id: int | None) -> str:
 
 
 def page_of(identifier: str | None) -> int | None:
-    number = (identifier or "").removeprefix("<urn:page:").removesuffix(">")
-    return int(number) if number else None
+    """The page of a record written here; records of other archives have ids of other forms."""
+    found = PAGE_ID.fullmatch(identifier or "")
+    return int(found[1]) if found else None
 
 
 def pack_record(page_id: int | None, url: str | None, payload: bytes, first: int | None, revisit: bool) -> bytes:
@@ -71,103 +75,147 @@ def pack_record(page_id: int | None, url: str | None, payload: bytes, first: int
     return packer.compress(data) + packer.flush()
 
 
-def members(archive: bytes) -> Iterator[bytes]:
-    """Inflate the gzip members of an archive one after the other, piece by piece."""
-    view, at = memoryview(archive), 0
+def _beginning(packed: memoryview) -> bytes:
+    """As much of a damaged gzip member as can be inflated."""
+    inflate, parts = zlib.decompressobj(31), []
+    try:
+        for at in range(0, len(packed), 64):
+            parts.append(inflate.decompress(packed[at : at + 64]))
+    except zlib.error:
+        pass
+    return b"".join(parts)
+
+
+def members(archive: bytes) -> Iterator[tuple[bytes, bool]]:
+    """Inflate the gzip members of an archive one after the other, piece by piece, and tell whether each is whole.
+
+    After a damaged member, of which the readable beginning is given, reading
+    goes on at the next one.
+    """
+    view, at, broken = memoryview(archive), 0, False
     while at < len(view):
-        inflate, parts = zlib.decompressobj(31), []
-        while not inflate.eof and at < len(view):
-            piece = view[at : at + PIECE]
-            parts.append(inflate.decompress(piece))
-            at += len(piece) - len(inflate.unused_data)
-        if not inflate.eof:
-            raise ValueError("the archive ends within a record")
-        if data := b"".join(parts):
-            yield data
+        start, inflate, parts = at, zlib.decompressobj(31), []
+        try:
+            while not inflate.eof and at < len(view):
+                piece = view[at : at + PIECE]
+                parts.append(inflate.decompress(piece))
+                at += len(piece) - len(inflate.unused_data)
+            whole = inflate.eof
+        except zlib.error:
+            whole = False
+        if whole:
+            if data := b"".join(parts):
+                yield data, True
+        else:
+            data = _beginning(view[start : at + PIECE])
+            # What looks like a member inside a damaged one is not another record.
+            if not broken or data.startswith(b"WARC/"):
+                yield data, False
+            following = archive.find(MEMBER_START, start + 1)
+            at = len(view) if following < 0 else following
+        broken = not whole
+
+
+def read_record(data: bytes, whole: bool = True) -> dict:
+    """One record.  Without a readable header its type is ``damaged``."""
+    head, _, rest = data.partition(b"\r\n\r\n")
+    version, *lines = head.decode("utf-8", "replace").split("\r\n")
+    fields = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+    length = fields.get("content-length", "")
+    readable = version.startswith("WARC/") and "warc-type" in fields and length.isdecimal()
+    block = rest[: int(length)] if readable else rest
+    payload = block.partition(b"\r\n\r\n")[2] if "application/http" in fields.get("content-type", "") else block
+    revisit = fields.get("warc-type") == "revisit"
+    stated = fields.get("warc-payload-digest", "").removeprefix("sha1:") or digest(payload)
+    block_digest = fields.get("warc-block-digest", "")
+    intact = (
+        whole
+        and readable
+        and len(block) == int(length)
+        and (not block_digest.startswith("sha1:") or block_digest == f"sha1:{digest(block)}")
+        and (revisit or ":" in stated or stated == digest(payload))
+    )
+    stated_length = fields.get("warc-payload-length", "")
+    return {
+        "record_type": fields["warc-type"] if readable else "damaged",
+        "record_id": fields.get("warc-record-id"),
+        "page_id": page_of(fields.get("warc-record-id")),
+        "refers_to": page_of(fields.get("warc-refers-to")),
+        "url": fields.get("warc-target-uri"),
+        "payload": None if revisit else payload,
+        "payload_digest": stated,
+        "payload_bytes": int(stated_length) if stated_length.isdecimal() else len(payload),
+        "intact": intact,
+    }
 
 
 def read_records(archive: bytes) -> Iterator[dict]:
-    """The records of an archive, in order."""
-    for data in members(archive):
-        head, _, rest = data.partition(b"\r\n\r\n")
-        version, *lines = head.decode().split("\r\n")
-        if not version.startswith("WARC/"):
-            raise ValueError("a record does not begin with its version")
-        fields = {name.lower(): value for name, _, value in (line.partition(": ") for line in lines)}
-        block = rest[: int(fields["content-length"])]
-        payload = block.partition(b"\r\n\r\n")[2] if "http" in fields.get("content-type", "") else block
-        revisit = fields["warc-type"] == "revisit"
-        stated = fields.get("warc-payload-digest", "").removeprefix("sha1:") or digest(payload)
-        intact = (
-            len(block) == int(fields["content-length"])
-            and fields.get("warc-block-digest", f"sha1:{digest(block)}") == f"sha1:{digest(block)}"
-            and (revisit or stated == digest(payload))
-        )
-        yield {
-            "record_type": fields["warc-type"],
-            "page_id": page_of(fields.get("warc-record-id")),
-            "refers_to": page_of(fields.get("warc-refers-to")),
-            "url": fields.get("warc-target-uri"),
-            "payload": None if revisit else payload,
-            "payload_digest": stated,
-            "payload_bytes": int(fields.get("warc-payload-length", len(payload))),
-            "intact": intact,
-        }
-
-
-def write_archives(pages: DataFrame, path: str, *, smallest_revisit: int = 0, records_per_file: int = 5_000) -> None:
+    """The records of an archive, in order; damaged ones are not intact."""
+    for data, whole in members(archive):
+        yield read_record(data, whole)
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ("page_id", "url", "payload", "first", "revisit")
+    for batch in batches:
+        columns = [batch.column(name) for name in names]
+        records = [pack_record(*(column[i].as_py() for column in columns)) for i in range(batch.num_rows)]
+        yield pa.RecordBatch.from_pydict({"record": pa.array(records, pa.binary())})
+
+
+def write_archives(
+    pages: DataFrame, path: str, *, smallest_revisit: int = 0, records_per_file: int = 5_000, bytes_per_file: int = 1 << 28
+) -> None:
     """Archive a (page_id, url, html) table under ``path``.
 
     Of the pages with equal payloads of at least ``smallest_revisit`` bytes,
     the one with the smallest page_id is stored and the others refer to it;
-    smaller payloads are all stored.  NULL html is an empty payload, and rows
-    without a page_id come after all others.  Of repeated rows, one is stored.
+    smaller payloads are all stored.  NULL html is an empty payload.  Rows
+    without a page_id refer to one that has an id.  Rows that repeat the
+    smallest page_id are all stored, so a payload is never lost, in whatever
+    order the rows come.  An archive has at most ``records_per_file`` records
+    and payloads of ``bytes_per_file`` bytes, or a single larger one.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    rows = pages.select(
-        F.col("page_id").cast("long").alias("page_id"),
-        "url",
-        payload.alias("payload"),
-        F.sha1(payload).alias("digest"),
-        F.monotonically_increasing_id().alias("row"),
-    )
-    order = F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "row")
+    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
+    size = F.octet_length("payload")
     repeated = (
-        rows.where(F.octet_length("payload") >= smallest_revisit)
+        rows.where(size >= smallest_revisit)
         .groupBy("digest")
-        .agg(F.min(order).alias("first"), F.count("*").alias("copies"))
+        .agg(F.min("page_id").alias("first"), F.count("*").alias("copies"))
         .where("copies > 1")
-        .select("digest", F.col("first.page_id").alias("first"), F.col("first.row").alias("first_row"))
+        .select("digest", "first", F.lit(True).alias("repeated"))
     )
+    revisit = F.coalesce("repeated", F.lit(False)) & ~F.col("page_id").eqNullSafe(F.col("first")) & (size >= smallest_revisit)
+    records = rows.join(repeated, "digest", "left").select("page_id", "url", "payload", "first", revisit.alias("revisit"))
+
+    def write(part: DataFrame, most: int) -> None:
+        (
+            part.mapInArrow(_packed, "record binary")
+            .select(F.col("record").cast("string"))
+            .write.mode("append")
+            .option("encoding", "ISO-8859-1")
+            .option("lineSep", EMPTY_MEMBER.decode("latin-1"))
+            .option("maxRecordsPerFile", most)
+            .text(path)
+        )
 
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ("page_id", "url", "payload", "first", "revisit")
-        for batch in batches:
-            columns = [batch.column(name) for name in names]
-            records = [pack_record(*(column[i].as_py() for column in columns)) for i in range(batch.num_rows)]
-            yield pa.RecordBatch.from_pydict({"record": pa.array(records, pa.binary())})
-
-    revisit = F.coalesce(F.col("row") != F.col("first_row"), F.lit(False)) & (
-        F.octet_length("payload") >= smallest_revisit
-    )
-    (
-        rows.join(repeated, "digest", "left")
-        .select("page_id", "url", "payload", "first", revisit.alias("revisit"))
-        .mapInArrow(packed, "record binary")
-        .select(F.col("record").cast("string"))
-        .write.option("encoding", "ISO-8859-1")
-        .option("lineSep", EMPTY_MEMBER.decode("latin-1"))
-        .option("maxRecordsPerFile", records_per_file)
-        .text(path)
-    )
+    # Large pages go to files of their own, with fewer records.
+    usual = bytes_per_file // records_per_file
+    largest = rows.agg(F.max(size)).first()[0] or 0
+    write(records.where(size <= usual) if largest > usual else records, records_per_file)
+    if largest > usual:
+        write(records.where(size > usual), max(1, bytes_per_file // largest))
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Read every record of the archives under ``path``.
 
-    Returns record_type, page_id, refers_to, url, payload (NULL for revisits),
+    Returns record_type, record_id, page_id, refers_to, url, payload (NULL for revisits),
     payload_digest and payload_bytes (both of the full payload), and whether
-    the record's digests hold.  One task reads a file from its start to its
+    the record is whole and its digests hold.  Pages are numbered in archives
+    that were written here; records of others have their ``record_id``.  A
+    record whose header cannot be read has the type ``damaged``.  One task reads a file from its start to its
     end, so a file must fit into memory in its packed form.
     """
 
@@ -190,6 +238,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 FIELDS = pa.schema(
     [
         ("record_type", pa.string()),
+        ("record_id", pa.string()),
         ("page_id", pa.int64()),
         ("refers_to", pa.int64()),
         ("url", pa.string()),

@@ -1,7 +1,10 @@
 """Corpus operators against brute force, on small rows made up for these tests."""
 
 import collections
+import gzip
 import hashlib
+import itertools
+import math
 import random
 import re
 
@@ -288,6 +291,31 @@ def test_license_phrases_and_changed_notices(spark):
     assert got[3].n_words == 0 and got[3].spans == []
 
 
+def test_license_phrases_match_a_search_word_by_word(spark):
+    rng = random.Random(8)
+    parts = ["under", "the", "mit", "license", "apache", "version", "2", "cc", "by", "nc", "under the mit license", "cc by nc"]
+    texts = [" ".join(rng.choices(parts, k=rng.randint(0, 60))) for _ in range(200)] + ["x " * 50_000 + "CC/by-NC", ""]
+    docs = spark.createDataFrame([(i, t, "w", 0) for i, t in enumerate(texts)], "doc_id long, text string, words string, row int")
+    got = {r.doc_id: [(s.start, s.label) for s in r.spans if s.phrase] for r in licenses.scan_licenses(docs).collect()}
+    for i, text in enumerate(texts):
+        words = re.findall("[a-z0-9]+", text.lower())
+        want = [
+            (at, label)
+            for phrase, label in licenses.PHRASES.items()
+            for at in range(len(words))
+            if words[at : at + len(phrase.split())] == phrase.split()
+        ]
+        assert got[i] == sorted(want)
+
+
+def test_repeated_parts_of_a_notice_count_once(spark):
+    text = "Licensed under a Creative Commons license or licensed under a Creative Commons Zero"
+    docs = spark.createDataFrame([(1, text), (2, "This work is licensed under a Creative Commons Attribution license")], "doc_id long, text string")
+    got = {r.doc_id: [s.label for s in r.spans] for r in licenses.scan_licenses(docs).collect()}
+    assert got == {1: [], 2: ["cc-by"]}
+    assert licenses.scan_licenses(docs.limit(0)).collect() == []
+
+
 def test_archives_round_trip(spark):
     pages = spark.createDataFrame(
         [(1, "http://a", "<p>é</p>"), (2, "http://b", "<p>é</p>"), (3, None, None), (4, "http://d", ""), (1, "http://a", "<p>é</p>")],
@@ -298,11 +326,47 @@ def test_archives_round_trip(spark):
     got = warc.read_archives(spark, path).collect()
     assert all(r.intact for r in got)
     assert sorted((r.page_id, r.record_type, r.refers_to or 0) for r in got) == [
-        (1, "response", 0), (1, "revisit", 1), (2, "revisit", 1), (3, "response", 0), (4, "revisit", 3),
+        (1, "response", 0), (1, "response", 0), (2, "revisit", 1), (3, "response", 0), (4, "revisit", 3),
     ]
-    damaged = bytearray(warc.pack_record(1, "u", b"abc" * 50, None, False))
-    with pytest.raises(ValueError):
-        list(warc.read_records(bytes(damaged[:-20])))
+
+
+def test_archives_of_a_joined_table_keep_every_payload(spark):
+    a = spark.range(3000).selectExpr("id as page_id", "concat('http://', id) as url", "id % 700 as k").repartition(7)
+    b = spark.range(700).selectExpr("id as k", "repeat(concat('page ', id % 500), 30 + 400 * int(id = 3)) as html").repartition(5)
+    pages = a.join(b, "k").select("page_id", "url", "html")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1000"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    path = new_work_dir(spark, "warc-test")
+    try:
+        warc.write_archives(pages, path, records_per_file=100, bytes_per_file=100_000)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    got = {r.page_id: r for r in warc.read_archives(spark, path).collect()}
+    html = {r.page_id: r.html.encode() for r in pages.collect()}
+    first = {}
+    for page in sorted(html):
+        first.setdefault(html[page], page)
+    assert {p: (r.payload, r.refers_to) for p, r in got.items()} == {
+        p: (text, None) if first[text] == p else (None, first[text]) for p, text in html.items()
+    }
+    assert all(r.intact and r.payload_digest == warc.digest(html[p]) and r.payload_bytes == len(html[p]) for p, r in got.items())
+
+
+def test_other_archives_and_damaged_records_are_read():
+    # Made-up archive: a record as other tools write it, and records of which one was deliberately corrupted.
+    head = b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:uuid:6ba7b810-9dad-11d1-80b4-00c04fd430c8>\r\nContent-Length: 5\r\n\r\n"
+    foreign = gzip.compress(head + b"hello\r\n\r\n")
+    records = [warc.pack_record(i, "u", random.Random(i).randbytes(3000), None, False) for i in range(4)]
+    broken = bytearray(records[1])
+    broken[1500] ^= 0xFF
+    got = list(warc.read_records(foreign + records[0] + bytes(broken) + records[2] + records[3][:-20]))
+    assert (got[0]["payload"], got[0]["page_id"], got[0]["intact"]) == (b"hello", None, True)
+    assert got[0]["record_id"].startswith("<urn:uuid:")
+    assert [(r["page_id"], r["intact"]) for r in got[1:]] == [(0, True), (1, False), (2, True), (3, False)]
+    assert [r["record_type"] for r in warc.read_records(gzip.compress(b"no header"))] == ["damaged"]
 
 
 def test_chat_turns_are_located_and_rewriting_is_detected(spark):
@@ -333,3 +397,29 @@ def test_toxicity_model_ranks_unseen_texts():
     assert {text[a:b] for a, b, _ in model.score(text)[1]} == {"zorkish", "blapper"}
     assert 0 <= model.score(None)[0] < 0.3
     assert toxicity.fit([], []).score("a")[0] < 0.01
+
+
+def test_short_texts_shape_the_chain():
+    # Made-up words stand for insults.
+    texts = [(f"{prose(i, 8)} zorkish {prose(i + 5000, 3)}" if i % 4 == 0 else prose(i, 12), int(i % 4 == 0)) for i in range(800)]
+    model = toxicity.fit(*zip(*texts, strict=True))
+    assert model.weights and all(weight != 1.0 for weight in model.weights.values())
+    assert np.abs(model.moves).max() > 0.01
+    assert model.score(f"{prose(9001, 5)} zorkish")[0] > 0.5 > model.score(prose(9002, 5))[0]
+
+
+def test_marginals_match_adding_up_all_tag_sequences():
+    moves = np.array([[0.3, -0.7], [-0.2, 0.9]])
+    chain = toxicity.Chain({"bad": 1.5, "worse": 2.5}, -1.2, moves)
+    words = ["a", "bad", "b", "c", "worse", "bad", "d", "e"]
+    weight = [chain.weights.get(w, 0.0) for w in words]
+    total, toxic = 0.0, np.zeros(len(words))
+    for tags in itertools.product((0, 1), repeat=len(words)):
+        energy = sum(t * (w - 1.2) for t, w in zip(tags, weight, strict=True))
+        energy += sum(moves[a, b] for a, b in itertools.pairwise(tags))
+        energy += math.log(np.exp(moves[:, tags[0]]).sum())  # whatever came before the text
+        total += math.exp(energy)
+        toxic += math.exp(energy) * np.array(tags)
+    places, got = chain.evidence(words)
+    assert places == [1, 4, 5]
+    assert np.allclose(got, (toxic / total)[places], rtol=1e-9)
