@@ -246,7 +246,7 @@ def _fit_scale(marginals: list[list[float]], toxic: np.ndarray, steps: int = 25)
     return tuple(map(float, w))
 
 
-def fit(texts: Iterable[str | None], toxic: Iterable[int], most_windows: int = 2_000) -> Chain:
+def fit(texts: Iterable[str | None], toxic: Iterable[int], most_windows: int = 8_000) -> Chain:
     """Fit a model to labelled texts, and its chain to ``most_windows`` windows of them.
 
     Texts are taken in the order of a hash, so the windows are a fair sample.
@@ -281,7 +281,7 @@ def train(
     label: str = "toxic",
     most: int = 6_000,
     most_chars: int = 100_000_000,
-    most_windows: int = 2_000,
+    most_windows: int = 8_000,
 ) -> Chain:
     """Fit a model to a bounded sample of labelled documents outside the held-out quarter.
 
