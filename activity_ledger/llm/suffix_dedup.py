@@ -6,9 +6,11 @@ moving every suffix of the corpus, which takes three steps:
 
 1. Each string is assigned to an anchor, the 20-byte piece within it with the
    smallest hash.  Equal strings have equal anchors, and neighbouring strings
-   mostly share one, so a text becomes a row of short segments.  Only a 64-bit
-   key of each segment travels: 24 bits of its anchor, 40 of its bytes.
-2. A segment whose key occurs in an earlier document repeats as a whole.
+   mostly share one, so a text becomes a row of short segments.  Only 96 bits
+   of each segment travel: 24 of its anchor's hash, and 72 from two separate
+   hashes of all its bytes.  With 10^13 segments, two different ones would
+   share them with a chance below 1 in 1,000.
+2. A segment whose hashes occur in an earlier document repeats as a whole.
    Where one anchor has different segments, at the ends of a shared passage,
    the first of each kind sends its bytes.
 3. A suffix array of these bytes brings equal strings together exactly
@@ -34,29 +36,42 @@ ANCHOR = 20
 SPAN = LENGTH - ANCHOR + 1
 LAST_ID = (1 << 63) - 1
 STEP = np.uint64(0x9E3779B97F4A7C15)
-BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 U = np.uint64
 MESSAGES_AT_ONCE = 1 << 22
 
-SEGMENTS = "shard int, docs binary, keys binary"
-MESSAGES = "bucket int, names binary"
+SEGMENTS = "shard int, docs binary, keys binary, checks binary"
+MESSAGES = "bucket int, names binary, checks binary"
 PASSAGES = "id bigint, text_hash bigint, tag bigint, starts array<int>, strings int, bytes binary"
 REPEATS = "id bigint, text_hash bigint, starts array<int>, strings int"
 PACKED = "doc_id bigint, id bigint, text_hash bigint, n_bytes int, packed binary"
 
 
+def _content(data: bytes, first: np.ndarray, end: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two separate 64-bit hashes of each piece of 50 to 80 bytes, read as words of eight that may overlap."""
+    words = np.ndarray(len(data) - 7, np.uint64, data, strides=(1,))
+    one, two = mix(seed), seed
+    for at in [*(first + i for i in range(0, 48, 8)), *(end - i for i in range(32, 0, -8))]:
+        word = words[at]
+        one = mix(one ^ word)
+        two = (two + word) * STEP
+        two ^= two >> U(32)
+    return one, mix(two)
+
+
 def segments(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     """Cut the strings of some texts into segments with one anchor each.
 
     Returns per segment the number of its text, its first string's place in
-    the text, its number of strings, its anchor's hash, and its key.
+    the text, its number of strings, its anchor's hash, its key (24 bits of
+    the anchor, 40 of the content), and 32 further bits of its content.
     """
     sizes = np.array([len(t) for t in texts], np.int64)
     begins = np.cumsum(sizes) - sizes
-    data = np.frombuffer(b"".join(texts), np.uint8)
+    joined = b"".join(texts)
+    data = np.frombuffer(joined, np.uint8)
     n = len(data) - LENGTH + 1
     if n <= 0:
-        return tuple(np.zeros(0, np.int64 if i < 3 else np.uint64) for i in range(5))
+        return tuple(np.zeros(0, np.int64 if i < 3 else np.uint64) for i in range(6))
     value = mix(np.arange(1, 257, dtype=np.uint64))[data]
     rolled, depth = value, 1
     while depth < ANCHOR:
@@ -79,18 +94,11 @@ def segments(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(opens & fits)
     closes = np.flatnonzero(np.append(opens[1:] | ~fits[1:], True) & fits)
     strings = closes - first + 1
-    scale = np.full(len(data) + 1, BACK)
-    scale[0] = 1
-    scale = np.cumprod(scale)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(value * scale[:-1], out=sums[1:])
-    raised = np.full(len(data) + 1, STEP)
-    raised[0] = 1
-    content = (sums[closes + LENGTH] - sums[first]) * np.cumprod(raised)[first]
-    offset = (anchor[first] - first).astype(np.uint64)
-    content = mix(mix(content) + strings.astype(np.uint64) * U(0xC2B2AE3D27D4EB4F) + offset)
+    seed = (strings << 8 | (anchor[first] - first)).astype(np.uint64)
+    content, check = _content(joined, first, closes + LENGTH, seed)
     tag = mix(rolled[anchor[first]])  # the smallest hashes share their high bits
-    return text[first], first - begins[text[first]], strings, tag, (tag >> U(40) << U(40)) | (content >> U(24))
+    key = (tag >> U(40) << U(40)) | (content >> U(24))
+    return text[first], first - begins[text[first]], strings, tag, key, (check >> U(32)).astype(np.uint32)
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,8 +120,8 @@ def _unpacked(packed: bytes, n_bytes: int) -> bytes:
 
 
 def _named(doc: np.ndarray, key: np.ndarray) -> np.ndarray:
-    """One integer for a segment of a document; the lowest bit is free."""
-    return (mix(doc.astype(np.uint64)) ^ key) & ~U(1)
+    """One integer for a segment of a document."""
+    return mix(doc.astype(np.uint64)) ^ key
 
 
 def _segment_keys(shards: int):
@@ -122,18 +130,17 @@ def _segment_keys(shards: int):
             found = []
             ids = batch.column("id").to_numpy()
             for start, end in chunks(batch.column("text")):
-                text, _, _, tag, key = segments(batch.column("text").slice(start, end - start).to_pylist())
-                found.append(((tag % U(shards)).astype(np.int32), ids[start:end][text], key))
+                text, _, _, tag, key, check = segments(batch.column("text").slice(start, end - start).to_pylist())
+                found.append(((tag % U(shards)).astype(np.int32), ids[start:end][text], key, check))
             if not found:
                 continue
-            shard, doc, key = map(np.concatenate, zip(*found, strict=True))
+            shard, doc, key, check = map(np.concatenate, zip(*found, strict=True))
             order = np.argsort(shard, kind="stable")
             cuts = np.flatnonzero(np.diff(shard[order], prepend=-1))
             parts = np.split(order, cuts[1:]) if len(cuts) else []
-            rows = [(int(shard[p[0]]), doc[p].tobytes(), key[p].tobytes()) for p in parts]
+            packed = [pa.array([column[p].tobytes() for p in parts], pa.binary()) for column in (doc, key, check)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.int32(), pa.binary(), pa.binary()))],
-                ["shard", "docs", "keys"],
+                [pa.array([int(shard[p[0]]) for p in parts], pa.int32()), *packed], ["shard", "docs", "keys", "checks"]
             )
 
     return keyed
@@ -156,21 +163,23 @@ def _by_group(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[tuple[in
 def _find_repeats(buckets: int):
     """Tell documents which of their segments repeat, and which must be compared byte by byte."""
 
-    def sent(waiting: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        bucket, name = map(np.concatenate, zip(*waiting, strict=True))
+    def sent(waiting: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        bucket, name, check = map(np.concatenate, zip(*waiting, strict=True))
         order = np.argsort(bucket, kind="stable")
         cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
-        names = [part.tobytes() for part in np.split(name[order], cuts[1:])] if len(cuts) else []
-        return pa.RecordBatch.from_pydict({"bucket": pa.array(bucket[order][cuts]), "names": pa.array(names, pa.binary())})
+        parts = np.split(order, cuts[1:]) if len(cuts) else []
+        packed = [pa.array([column[p].tobytes() for p in parts], pa.binary()) for column in (name, check)]
+        return pa.RecordBatch.from_arrays([pa.array(bucket[order][cuts]), *packed], ["bucket", "names", "checks"])
 
     def told(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
         for _, rows in _by_group(batches, "shard"):
             doc = np.frombuffer(b"".join(r["docs"] for r in rows), np.int64)
             key = np.frombuffer(b"".join(r["keys"] for r in rows), np.uint64)
-            order = np.lexsort((doc, key))
-            doc, key = doc[order], key[order]
-            opens = np.flatnonzero(np.diff(key, prepend=~key[:1]))
+            check = np.frombuffer(b"".join(r["checks"] for r in rows), np.uint32)
+            order = np.lexsort((doc, check, key))
+            doc, key, check = doc[order], key[order], check[order]
+            opens = np.flatnonzero((np.diff(key, prepend=~key[:1]) != 0) | (np.diff(check, prepend=check[:1]) != 0))
             kind = np.repeat(np.arange(len(opens)), np.diff(opens, append=len(key)))
             whole = doc > doc[opens][kind]
             # Segments of one anchor can share strings if they differ and are of several documents.
@@ -179,8 +188,9 @@ def _find_repeats(buckets: int):
             several = np.minimum.reduceat(doc, groups) < np.maximum.reduceat(doc, groups) if len(doc) else groups > 0
             several &= kind[groups] < kind[groups + members - 1]
             use = np.flatnonzero(whole | np.repeat(several, members))
-            name = _named(doc[use], key[use]) | whole[use].astype(np.uint64)
-            waiting.append(((doc[use] % buckets).astype(np.int32), name))
+            # The lowest bit of the check tells whether the segment repeats as a whole.
+            answer = (check[use] & ~np.uint32(1)) | whole[use].astype(np.uint32)
+            waiting.append(((doc[use] % buckets).astype(np.int32), _named(doc[use], key[use]), answer))
             size += len(use)
             if size > MESSAGES_AT_ONCE:
                 yield sent(waiting)
@@ -198,37 +208,54 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     bucket, asked, told, waiting, size = None, [], None, [], 0
     for batch in batches:
-        columns = [batch.column(c) for c in ("bucket", "names", "id", "text_hash", "n_bytes", "packed")]
+        columns = [batch.column(c) for c in ("bucket", "names", "checks", "id", "text_hash", "n_bytes", "packed")]
         for i in range(batch.num_rows):
-            at_bucket, names, doc, text_hash, n_bytes, packed = (c[i].as_py() for c in columns)
+            at_bucket, names, checks, doc, text_hash, n_bytes, packed = (c[i].as_py() for c in columns)
             if waiting and (at_bucket != bucket or size > CHUNK_BYTES):
                 yield _told_passages(waiting, told)
                 waiting, size = [], 0
             if at_bucket != bucket:
                 bucket, asked, told = at_bucket, [], None
             if names is not None:
-                asked.append(np.frombuffer(names, np.uint64))
+                asked.append((np.frombuffer(names, np.uint64), np.frombuffer(checks, np.uint32)))
                 continue
-            if told is None:
-                told = np.sort(np.concatenate(asked)) if asked else np.zeros(0, np.uint64)
-            if n_bytes >= LENGTH and len(told):
+            if asked and told is None:
+                name, check = map(np.concatenate, zip(*asked, strict=True))
+                order = np.argsort(name)
+                told = name[order], check[order]
+            if n_bytes >= LENGTH and told is not None:
                 waiting.append((doc, text_hash, _unpacked(packed, n_bytes)))
                 size += n_bytes
     if waiting:
         yield _told_passages(waiting, told)
 
 
-def _told_passages(texts: list[tuple[int, int, bytes]], told: np.ndarray) -> pa.RecordBatch:
+def _answers(told: tuple[np.ndarray, np.ndarray], name: np.ndarray, check: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which segments the sorted messages name, and which of those repeat as a whole."""
+    names, checks = told
+    known, whole = np.zeros(len(name), bool), np.zeros(len(name), bool)
+    at, left = np.searchsorted(names, name), np.arange(len(name))
+    while len(left):
+        left = left[at[left] < len(names)]
+        left = left[names[at[left]] == name[left]]
+        found = checks[at[left]]
+        same = (found | np.uint32(1)) == (check[left] | np.uint32(1))
+        known[left[same]] = True
+        whole[left[same]] = (found[same] & np.uint32(1)) == 1
+        left = left[~same]
+        at[left] += 1  # another segment with this name
+    return known, whole
+
+
+def _told_passages(texts: list[tuple[int, int, bytes]], told: tuple[np.ndarray, np.ndarray]) -> pa.RecordBatch:
     """Look up the segments of some texts among the sorted messages.
 
     Repeated segments that follow one another are one passage, and equal
     segments of one text are compared once.
     """
-    text, start, strings, tag, key = segments([t for *_, t in texts])
+    text, start, strings, tag, key, check = segments([t for *_, t in texts])
     name = _named(np.array([doc for doc, *_ in texts])[text], key)
-    answer = told[np.minimum(np.searchsorted(told, name), len(told) - 1)]
-    known = (answer | U(1)) == (name | U(1))
-    whole = known & ((answer & U(1)) == 1)
+    known, whole = _answers(told, name, check)
     goes_on = np.zeros(len(text), bool)
     goes_on[1:] = whole[:-1] & (text[1:] == text[:-1]) & (start[1:] == start[:-1] + strings[:-1])
     first = np.flatnonzero(whole & ~goes_on)
@@ -238,9 +265,11 @@ def _told_passages(texts: list[tuple[int, int, bytes]], told: np.ndarray) -> pa.
         for t, a, n in zip(text[first].tolist(), start[first].tolist(), count.tolist(), strict=True)
     ]
     compare = np.flatnonzero(known & ~whole)
-    compare = compare[np.lexsort((key[compare], text[compare]))]
+    compare = compare[np.lexsort((check[compare], key[compare], text[compare]))]
     opens = np.ones(len(compare), bool)
-    opens[1:] = (np.diff(key[compare]) != 0) | (np.diff(text[compare]) != 0)
+    for column in (text, key, check):
+        opens[1:] &= np.diff(column[compare]) == 0
+    opens[1:] = ~opens[1:]
     opens = np.flatnonzero(opens)
     alike, places = compare[opens], start[compare].tolist()
     ends = np.append(opens[1:], len(compare))[: len(opens)].tolist()
@@ -344,7 +373,8 @@ def remove_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text")
 
     packed = texts.mapInArrow(_pack, PACKED)
     bucket = F.pmod("id", F.lit(buckets)).cast("int").alias("bucket")
-    readers = packed.select(bucket, F.lit(None).cast("binary").alias("names"), "id", "text_hash", "n_bytes", "packed")
+    nothing = [F.lit(None).cast("binary").alias(c) for c in ("names", "checks")]
+    readers = packed.select(bucket, *nothing, "id", "text_hash", "n_bytes", "packed")
     met = told.unionByName(readers, allowMissingColumns=True).repartition(parts, "bucket")
     met = met.sortWithinPartitions("bucket", F.col("names").isNull())
     passages = keep(met.mapInArrow(_passages, PASSAGES), "repeated-segments")

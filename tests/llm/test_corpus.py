@@ -9,6 +9,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,6 +97,36 @@ def test_repeated_bytes_match_brute_force(docs, empty):
     assert suffix_dedup.remove_repeats(empty).count() == 0
 
 
+def test_segments_with_colliding_keys_do_not_count_as_repeated():
+    """One key, three documents: only the pair whose second hash agrees repeats."""
+    key = np.array([77 << 40 | 5] * 3, np.uint64)
+    sent = pa.RecordBatch.from_pydict(
+        {
+            "shard": pa.array([0], pa.int32()),
+            "docs": [np.array([1, 2, 3], np.int64).tobytes()],
+            "keys": [key.tobytes()],
+            "checks": [np.array([10, 20, 10], np.uint32).tobytes()],
+        }
+    )
+    told = next(suffix_dedup._find_repeats(1)(iter([sent])))
+    named = np.frombuffer(told["names"][0].as_py(), np.uint64), np.frombuffer(told["checks"][0].as_py(), np.uint32)
+    order = np.argsort(named[0])
+    asked = suffix_dedup._named(np.array([1, 2, 3, 3]), np.append(key, key[:1]))
+    known, whole = suffix_dedup._answers((named[0][order], named[1][order]), asked, np.array([10, 20, 10, 20], np.uint32))
+    assert known.tolist() == [True, True, True, False]
+    assert whole.tolist() == [False, False, True, False]
+
+
+def test_every_byte_of_a_segment_counts_in_both_hashes():
+    rng = np.random.default_rng(8)
+    for size in range(50, 81):
+        data = rng.integers(0, 256, size, np.uint8).tobytes()
+        changed = [data[:i] + bytes([data[i] ^ 1]) + data[i + 1 :] for i in range(size)]
+        at = np.arange(size + 1) * size
+        hashes = suffix_dedup._content(b"".join([data, *changed]), at, at + size, np.zeros(size + 1, np.uint64))
+        assert all(len(set(h.tolist())) == size + 1 for h in hashes)
+
+
 def test_suffix_arrays_match_sorting():
     rng = np.random.default_rng(3)
     for i in range(400):
