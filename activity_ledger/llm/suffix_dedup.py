@@ -119,6 +119,15 @@ def _unpacked(packed: bytes, n_bytes: int) -> bytes:
     return pa.decompress(packed, n_bytes, "zstd", asbytes=True)
 
 
+def _packed_ids(ids: np.ndarray) -> bytes:
+    """Differences of neighbouring ids, first all their lowest bytes and so on, as the shuffle then compresses them well."""
+    return np.diff(ids, prepend=0).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked_ids(packed: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel())
+
+
 def _named(doc: np.ndarray, key: np.ndarray) -> np.ndarray:
     """One integer for a segment of a document."""
     return mix(doc.astype(np.uint64)) ^ key
@@ -138,9 +147,11 @@ def _segment_keys(shards: int):
             order = np.argsort(shard, kind="stable")
             cuts = np.flatnonzero(np.diff(shard[order], prepend=-1))
             parts = np.split(order, cuts[1:]) if len(cuts) else []
-            packed = [pa.array([column[p].tobytes() for p in parts], pa.binary()) for column in (doc, key, check)]
+            packed = [[column[p].tobytes() for p in parts] for column in (key, check)]
+            columns = [[_packed_ids(doc[p]) for p in parts], *packed]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([int(shard[p[0]]) for p in parts], pa.int32()), *packed], ["shard", "docs", "keys", "checks"]
+                [pa.array([int(shard[p[0]]) for p in parts], pa.int32()), *(pa.array(c, pa.binary()) for c in columns)],
+                ["shard", "docs", "keys", "checks"],
             )
 
     return keyed
@@ -174,7 +185,7 @@ def _find_repeats(buckets: int):
     def told(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
         for _, rows in _by_group(batches, "shard"):
-            doc = np.frombuffer(b"".join(r["docs"] for r in rows), np.int64)
+            doc = np.concatenate([_unpacked_ids(r["docs"]) for r in rows])
             key = np.frombuffer(b"".join(r["keys"] for r in rows), np.uint64)
             check = np.frombuffer(b"".join(r["checks"] for r in rows), np.uint32)
             order = np.lexsort((doc, check, key))

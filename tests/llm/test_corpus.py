@@ -103,7 +103,7 @@ def test_segments_with_colliding_keys_do_not_count_as_repeated():
     sent = pa.RecordBatch.from_pydict(
         {
             "shard": pa.array([0], pa.int32()),
-            "docs": [np.array([1, 2, 3], np.int64).tobytes()],
+            "docs": [suffix_dedup._packed_ids(np.array([1, 2, 3]))],
             "keys": [key.tobytes()],
             "checks": [np.array([10, 20, 10], np.uint32).tobytes()],
         }
