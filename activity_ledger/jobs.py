@@ -28,7 +28,7 @@ from activity_ledger.schemas import (
     PAGES,
     declared_fields,
 )
-from activity_ledger.sources import catalog
+from activity_ledger.sources import catalog, lookup
 from activity_ledger.streaming import jobs as streams
 from activity_ledger.workspace import new_work_dir
 
@@ -312,6 +312,31 @@ def user_visits(spark: SparkSession, tables_dir: str, pause_minutes: int = 30) -
     return profile.user_visits(_views(spark, tables_dir), pause_minutes)
 
 
+def page_transitions(spark: SparkSession, tables_dir: str, pause_minutes: int = 30) -> DataFrame:
+    """Which page users go to next, with the number of times and of users."""
+    return profile.page_transitions(_views(spark, tables_dir), pause_minutes)
+
+
+def entry_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages that bring in new users, and how many of those users return on a later day."""
+    return profile.entry_pages(_views(spark, tables_dir), _history(spark, tables_dir))
+
+
+def stored_user_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated active users of the 1, 7 and 30 days up to each day, from one stored summary per day."""
+    path = f"{new_work_dir(spark, 'user-sketches')}/days"
+    sketches.store_day_sketches(_views(spark, tables_dir), path)
+    return sketches.active_users_by_span(spark, path)
+
+
+def user_lookup(spark: SparkSession, tables_dir: str, after: str = SPAN_END) -> DataFrame:
+    """All views of the users whose last active date lies after ``after``, from a copy stored for such lookups."""
+    path = f"{new_work_dir(spark, 'user-lookup')}/views"
+    lookup.store_for_lookup(_views(spark, tables_dir), path)
+    users = _history(spark, tables_dir).where(F.col("last_active") > F.lit(after).cast("date"))
+    return lookup.views_of(spark.read.parquet(path), users)
+
+
 def email_variant_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users split across emails that differ only by case or surrounding white space."""
     return profile.email_variant_collisions(_views(spark, tables_dir), _history(spark, tables_dir))

@@ -306,6 +306,57 @@ def churn_by_cohort(history: DataFrame, start: str, end: str) -> DataFrame:
     )
 
 
+def page_transitions(page_views: DataFrame, pause_minutes: int = 30) -> DataFrame:
+    """How often users go from one page to the next within ``pause_minutes``, and how many users do.
+
+    Views without an email, a time or a page are left out, and copies of a
+    view count once.  Views at the same time are taken in the order of their
+    pages.  Views are put in order within each hour, so a user with very many
+    of them is spread over tasks; an hour's last view is then followed by the
+    first one of the user's next hour with any.
+    """
+    seen = page_views.where(F.col(EMAIL).isNotNull() & F.col(VIEW_TS).isNotNull() & F.col(PAGES).isNotNull())
+    hour = [EMAIL, "_day", "_hour"]
+    view = F.struct(VIEW_TS, PAGES)
+    views = (
+        seen.select(EMAIL, VIEW_TS, PAGES)
+        .distinct()
+        .select(EMAIL, VIEW_TS, PAGES, F.to_date(VIEW_TS).alias("_day"), F.hour(VIEW_TS).alias("_hour"))
+    )
+    within = Window.partitionBy(*hour).orderBy(VIEW_TS, PAGES)
+    along = Window.partitionBy(EMAIL).orderBy("_day", "_hour")
+    later = views.groupBy(*hour).agg(F.min(view).alias("_first")).select(*hour, F.lead("_first").over(along).alias("_later"))
+    steps = (
+        views.withColumn("_next", F.lead(view).over(within))
+        .join(later, hour)
+        .withColumn("_next", F.coalesce("_next", "_later"))
+        .where(F.col(f"_next.{VIEW_TS}") - F.col(VIEW_TS) <= F.make_dt_interval(mins=F.lit(pause_minutes)))
+    )
+    per_user = steps.groupBy(F.col(PAGES).alias("from_page"), F.col(f"_next.{PAGES}").alias("to_page"), EMAIL).agg(
+        _count().alias("_n")
+    )
+    return per_user.groupBy("from_page", "to_page").agg(
+        F.sum("_n").cast("bigint").alias("transitions"), _count().alias("users")
+    )
+
+
+def entry_pages(page_views: DataFrame, history: DataFrame) -> DataFrame:
+    """Pages on which users without a history row were first seen, and how many of them came back on a later day.
+
+    Views without an email or a time are left out.  Of several first views at
+    one time, the one with the smallest page counts, a missing page last.
+    """
+    seen = page_views.where(F.col(EMAIL).isNotNull() & F.col(VIEW_TS).isNotNull())
+    page = F.struct(F.col(VIEW_TS).alias("at"), F.col(PAGES).isNull().alias("missing"), F.col(PAGES).alias("page"))
+    users = seen.groupBy(EMAIL).agg(F.min(page).alias("_entry"), F.max(VIEW_TS).alias("_latest"))
+    returned = F.to_date("_latest") > F.to_date("_entry.at")
+    return (
+        users.join(history.select(EMAIL), EMAIL, "left_anti")
+        .groupBy(F.col("_entry.page").alias(PAGES))
+        .agg(_count().alias("new_users"), F.count_if(returned).alias("returned"))
+    )
+
+
 def user_visits(page_views: DataFrame, pause_minutes: int = 30) -> DataFrame:
     """Each user's views grouped into visits, which end with a pause of more than ``pause_minutes``.
 

@@ -13,9 +13,14 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from activity_ledger.schemas import BATCH_DATE, EMAIL
+
+#: Sketches of distinct users keep 2 ** SKETCH_BITS registers.
+SKETCH_BITS = 14
+
 
 def approx_distinct_by(df: DataFrame, column: str, by: Sequence[str], rsd: float = 0.01) -> DataFrame:
     """Estimated distinct non-NULL values of ``column`` per group, as a double."""
@@ -32,6 +37,38 @@ def approx_quantiles(df: DataFrame, column: str, quantiles: Sequence[float], acc
     )
 
 
+def store_day_sketches(page_views: DataFrame, path: str) -> None:
+    """Store one distinct-user sketch per ``batch_date`` of the given views.
+
+    Summaries at ``path`` of days that the views do not hold stay as they are,
+    so a new or corrected day needs only its own views.  Each sketch takes
+    about 16 KB at most, however many users a day has.
+    """
+    # Sketches skip empty strings, so emails are counted by their hashes.
+    user = F.when(F.col(EMAIL).isNotNull(), F.xxhash64(EMAIL))
+    days = page_views.groupBy(BATCH_DATE).agg(F.hll_sketch_agg(user, SKETCH_BITS).alias("users"))
+    days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_DATE).parquet(path)
+
+
+def active_users_by_span(spark: SparkSession, path: str, span_days: Sequence[int] = (1, 7, 30)) -> DataFrame:
+    """Estimated distinct users of the spans that end on each stored day, from the stored sketches alone.
+
+    The standard error is 0.8% of the exact count.
+    """
+    days = spark.read.schema(f"users binary, {BATCH_DATE} date").parquet(path)
+    spans = days.select(
+        "users", BATCH_DATE, F.explode(F.array(*[F.lit(int(n)) for n in span_days])).alias("span_days")
+    )
+    # A day counts in every span that ends on it or up to span_days - 1 days later.
+    ends = F.explode(F.sequence(F.col(BATCH_DATE), F.date_add(BATCH_DATE, F.col("span_days") - 1)))
+    held = spans.select("users", "span_days", ends.alias(BATCH_DATE))
+    return (
+        held.join(days.select(BATCH_DATE), BATCH_DATE, "left_semi")
+        .groupBy(BATCH_DATE, "span_days")
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("users")).cast("double").alias("est_users"))
+    )
+
+
 def heavy_hitters(
     df: DataFrame,
     item: str,

@@ -390,3 +390,32 @@ FROM user_pageviews WHERE email IS NOT NULL GROUP BY email
 UNION ALL
 SELECT email, page_view, created_date, last_active FROM user_pageviews WHERE email IS NULL
 """
+
+PAGE_TRANSITIONS = """
+WITH seen AS (
+  SELECT DISTINCT email, view_ts, pages FROM page_views
+  WHERE email IS NOT NULL AND view_ts IS NOT NULL AND pages IS NOT NULL
+), steps AS (
+  SELECT email, pages AS from_page, lead(pages) OVER w AS to_page, lead(view_ts) OVER w - view_ts AS pause
+  FROM seen WINDOW w AS (PARTITION BY email ORDER BY view_ts, pages)
+)
+SELECT from_page, to_page, count(*) AS transitions, count(DISTINCT email) AS users
+FROM steps WHERE pause <= INTERVAL 30 MINUTE GROUP BY from_page, to_page
+"""
+
+ENTRY_PAGES = """
+WITH seen AS (
+  SELECT pages, view_ts, max(view_ts) OVER (PARTITION BY email) AS latest,
+    row_number() OVER (PARTITION BY email ORDER BY view_ts, pages NULLS LAST) AS nth
+  FROM page_views
+  WHERE email IS NOT NULL AND view_ts IS NOT NULL
+    AND email NOT IN (SELECT email FROM user_pageviews WHERE email IS NOT NULL)
+)
+SELECT pages, count(*) AS new_users, count(*) FILTER (latest::DATE > view_ts::DATE) AS returned
+FROM seen WHERE nth = 1 GROUP BY pages
+"""
+
+VIEWS_OF_USERS_ACTIVE_AFTER_THE_SPAN = """
+SELECT email, pages, batch_date, view_ts FROM page_views
+WHERE email IN (SELECT email FROM user_pageviews WHERE last_active > DATE '2024-03-30')
+"""

@@ -43,6 +43,9 @@ CASES = {
     "history_duplicate_keys": sql.HISTORY_DUPLICATE_KEYS,
     "duplicate_key_resolution": sql.HISTORY_WITHOUT_REPEATED_KEYS,
     "user_visits": sql.USER_VISITS,
+    "page_transitions": sql.PAGE_TRANSITIONS,
+    "entry_pages": sql.ENTRY_PAGES,
+    "user_lookup": sql.VIEWS_OF_USERS_ACTIVE_AFTER_THE_SPAN,
     "email_variant_collisions": sql.EMAIL_VARIANTS,
     "sort_all_columns": sql.CANONICAL_POSITIONS,
     "table_diff": sql.HISTORY_VS_MIRROR,
