@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from activity_ledger.functions.dates import strict_date
 from activity_ledger.operators import compare, merge, profile, quarantine, sketches
-from activity_ledger.plans import chain, compaction, daily_job, ingest, runs
+from activity_ledger.plans import chain, compaction, daily_job, erasure, ingest, runs
 from activity_ledger.schemas import (
     BATCH_DATE,
     EMAIL,
@@ -163,6 +163,7 @@ def history_buckets(spark: SparkSession) -> int:
 def run_daily_chain(
     spark: SparkSession, tables_dir: str, start: str = SPAN_START, end: str = SPAN_END, max_days: int | None = None,
     root: str | None = None, history_table: str | None = None, buckets: int | None = None,
+    keep: int | None = None, keep_dates: tuple[str, ...] = (),
 ) -> tuple[str, str, str | None]:
     """Run the chain of daily merges over the folder's tables; returns (root, table, newest snapshot).
 
@@ -178,12 +179,14 @@ def run_daily_chain(
     table = history_table or f"{WORK_DATABASE}.history_{uuid.uuid4().hex}"
     latest = chain.run_chain(
         spark, _history(spark, tables_dir), _views(spark, tables_dir), start, end, root,
-        history_table=table, max_days=max_days, buckets=buckets,
+        history_table=table, max_days=max_days, buckets=buckets, keep=keep, keep_dates=keep_dates,
     )
     return root, table, latest
 
 
-def _run_unnamed_chain(spark: SparkSession, tables_dir: str, start: str, end: str) -> tuple[str, str | None]:
+def _run_unnamed_chain(
+    spark: SparkSession, tables_dir: str, start: str, end: str, keep: int | None = None, keep_dates: tuple[str, ...] = ()
+) -> tuple[str, str | None]:
     """Run the chain with a history table of its own and take that table out of the catalog again.
 
     The snapshots stay.  Returns (root, newest snapshot).
@@ -191,7 +194,9 @@ def _run_unnamed_chain(spark: SparkSession, tables_dir: str, start: str, end: st
     existed = catalog.database_exists(spark, WORK_DATABASE)
     table = f"{WORK_DATABASE}.history_{uuid.uuid4().hex}"
     try:
-        root, _, latest = run_daily_chain(spark, tables_dir, start, end, history_table=table)
+        root, _, latest = run_daily_chain(
+            spark, tables_dir, start, end, history_table=table, keep=keep, keep_dates=keep_dates
+        )
     finally:
         catalog.drop_table(spark, table)
         if not existed:
@@ -211,6 +216,14 @@ def snapshot_series(spark: SparkSession, tables_dir: str, start: str = SPAN_STAR
     return chain.snapshot_series(spark, root)
 
 
+def snapshot_expiry(
+    spark: SparkSession, tables_dir: str, keep: int = 7, keep_dates: tuple[str, ...] = ("2024-03-10",)
+) -> DataFrame:
+    """Daily snapshots of a chain that deletes all but the newest ``keep`` and those that readers still use."""
+    root, _ = _run_unnamed_chain(spark, tables_dir, SPAN_START, SPAN_END, keep, keep_dates)
+    return chain.snapshot_retention(spark, root)
+
+
 def merge_vs_recompute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows on which the chained daily merges and the one-pass recomputation disagree."""
     return compare.table_diff(chained_daily_merge(spark, tables_dir), full_recompute(spark, tables_dir))
@@ -337,6 +350,19 @@ def user_lookup(spark: SparkSession, tables_dir: str, after: str = SPAN_END) ->
     return lookup.views_of(spark.read.parquet(path), users)
 
 
+def user_erasure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Erase the users whose history lacks a first active date from every table that names them; rows erased per user."""
+    history = _history(spark, tables_dir)
+    requests = erasure.requested_users(history.where(F.col("created_date").isNull()))
+    tables = {
+        "views": erasure.Holding(_views(spark, tables_dir), EMAIL),
+        "lines": erasure.Holding(load(spark, tables_dir, "page_view_lines"), "line", delimited=True),
+        "history_rows": erasure.Holding(history, EMAIL),
+        "mirror_rows": erasure.Holding(_mirror(spark, tables_dir), EMAIL),
+    }
+    return erasure.erase_users(tables, requests, new_work_dir(spark, "erasure"))
+
+
 def email_variant_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users split across emails that differ only by case or surrounding white space."""
     return profile.email_variant_collisions(_views(spark, tables_dir), _history(spark, tables_dir))

@@ -224,6 +224,30 @@ SELECT lower(regexp_replace(email, '^{_WHITE_SPACE}+|{_WHITE_SPACE}+$', '', 'g')
 FROM s GROUP BY norm_email HAVING count(*) >= 2
 """
 
+SNAPSHOT_RETENTION = f"""
+SELECT snapshot_date, snapshot_date >= DATE '2024-03-24' OR snapshot_date = DATE '2024-03-10' AS kept,
+       CASE WHEN kept THEN count(*) END AS n_rows
+FROM ({DAILY_SNAPSHOTS}) GROUP BY snapshot_date
+"""
+
+ERASED_ROWS = f"""
+WITH named AS (
+  SELECT 'views' AS t, rowid AS r, email AS field FROM (SELECT row_number() OVER () AS rowid, email FROM page_views)
+  UNION ALL SELECT 'lines', rowid, unnest(string_split(replace(line, '"', ''), ','))
+    FROM (SELECT row_number() OVER () AS rowid, line FROM page_view_lines)
+  UNION ALL SELECT 'history', rowid, email FROM (SELECT row_number() OVER () AS rowid, email FROM user_pageviews)
+  UNION ALL SELECT 'mirror', rowid, email FROM (SELECT row_number() OVER () AS rowid, email FROM user_pageviews_mirror)
+), hits AS (
+  SELECT DISTINCT t, r, lower(regexp_replace(field, '^{_WHITE_SPACE}+|{_WHITE_SPACE}+$', '', 'g')) AS norm_email FROM named
+), requests AS (
+  SELECT DISTINCT lower(regexp_replace(email, '^{_WHITE_SPACE}+|{_WHITE_SPACE}+$', '', 'g')) AS norm_email
+  FROM user_pageviews WHERE created_date IS NULL AND email IS NOT NULL
+)
+SELECT norm_email, count(*) FILTER (WHERE t = 'views') AS views, count(*) FILTER (WHERE t = 'lines') AS lines,
+       count(*) FILTER (WHERE t = 'history') AS history_rows, count(*) FILTER (WHERE t = 'mirror') AS mirror_rows
+FROM requests LEFT JOIN hits USING (norm_email) WHERE norm_email <> '' GROUP BY norm_email
+"""
+
 CANONICAL_POSITIONS = """
 SELECT row_number() OVER (ORDER BY email ASC NULLS LAST, page_view ASC NULLS LAST, created_date ASC NULLS LAST,
                                    last_active ASC NULLS LAST) AS position, email, page_view, created_date, last_active

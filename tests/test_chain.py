@@ -2,6 +2,9 @@ import contextlib
 import datetime as dt
 import io
 
+import pytest
+from pyspark.sql import functions as F
+
 from activity_ledger import jobs
 from activity_ledger.operators import merge, profile
 from activity_ledger.plans import chain
@@ -128,3 +131,37 @@ def test_chain_jobs_leave_the_catalog_as_it_was(spark, data_dir):
     series = jobs.snapshot_series(spark, f"{data_dir}/sf0.001", "2024-03-01", "2024-03-02")
     assert {db.name for db in spark.catalog.listDatabases()} == before
     assert series.select("snapshot_date").distinct().count() == 2
+
+
+def attempts(spark, root):
+    """Days of the snapshot folders that hold any file."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    found = files.selectExpr("regexp_extract(path, 'snapshot_date=([^/]+)/attempt', 1) as day").where("day != ''")
+    return sorted(r[0] for r in found.distinct().collect())
+
+
+def test_expired_snapshots_are_deleted_and_change_no_history(spark, work):
+    history, views, start, end, h, v = frames(spark, 11)
+    expected = python_chain(history, views, start, end)
+    days = sorted(expected)
+    chain.run_chain(spark, h, v, start, end, work, max_days=4, keep=2, keep_dates=[days[0]])
+    assert attempts(spark, work) == [str(d) for d in (days[0], days[2], days[3])]
+    got = {r["snapshot_date"]: (r["kept"], r["n_rows"]) for r in chain.snapshot_retention(spark, work).collect()}
+    assert got == {d: (d != days[1], None if d == days[1] else len(expected[d])) for d in days[:4]}
+    # A restart goes on from the newest snapshot, and leaves those of the earlier call alone.
+    latest = chain.run_chain(spark, h, v, start, end, work, keep=0)
+    assert rows(spark.read.parquet(latest)) == sorted(expected[end], key=key)
+    assert attempts(spark, work) == [str(d) for d in (days[0], *days[2:])]
+    assert {r[0] for r in chain.snapshot_series(spark, work).select("snapshot_date").distinct().collect()} == {days[0], *days[2:]}
+
+
+def test_a_failed_write_leaves_no_half_written_snapshot(spark, work):
+    history, views, start, end, h, v = frames(spark, 12)
+    day2 = start + dt.timedelta(days=1)
+    fails = spark.createDataFrame([("x", "p", day2, None)], VIEWS_SCHEMA).withColumn("email", F.expr("raise_error('disk lost')").cast("string"))
+    broken = v.unionByName(fails)
+    with pytest.raises(Exception, match="disk lost"):
+        chain.run_chain(spark, h, broken, start, end, work)
+    assert attempts(spark, work) == [str(start)]
+    latest = chain.run_chain(spark, h, v, start, end, work)
+    assert rows(spark.read.parquet(latest)) == sorted(python_chain(history, views, start, end)[end], key=key)

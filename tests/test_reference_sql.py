@@ -47,6 +47,7 @@ CASES = {
     "entry_pages": sql.ENTRY_PAGES,
     "user_lookup": sql.VIEWS_OF_USERS_ACTIVE_AFTER_THE_SPAN,
     "email_variant_collisions": sql.EMAIL_VARIANTS,
+    "user_erasure": sql.ERASED_ROWS,
     "sort_all_columns": sql.CANONICAL_POSITIONS,
     "table_diff": sql.HISTORY_VS_MIRROR,
     "tables_equal": sql.HISTORY_VS_MIRROR_VERDICT,
