@@ -81,8 +81,10 @@ def format_conversations(turns: DataFrame, template: Template = marked_turns, *,
 
     Turns are ordered by ``turn``; NULL comes first, and turns with the same
     number are ordered by role and text.  NULL roles and texts count as empty.
-    Rows without a conv_id form one conversation.  A template sees a whole
-    conversation at once, so each conversation must fit into a task's memory.
+    A row without a conv_id is a conversation of its own, as nothing tells what
+    it belongs to.  An empty table gives no rows, and further columns are not
+    read.  A template sees a whole conversation at once, so each conversation
+    must fit into a task's memory, and time grows with the square of its turns.
     """
 
     def formatted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,10 +108,10 @@ def format_conversations(turns: DataFrame, template: Template = marked_turns, *,
             )
 
     said = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    conversations = turns.groupBy(F.col("conv_id").cast("long").alias("conv_id")).agg(
-        F.sort_array(F.collect_list(said)).alias("turns")
-    )
-    return conversations.mapInArrow(formatted, FORMATTED)
+    conv_id = F.col("conv_id").cast("long").alias("conv_id")
+    grouped = turns.where(conv_id.isNotNull()).groupBy(conv_id).agg(F.sort_array(F.collect_list(said)).alias("turns"))
+    alone = turns.where(conv_id.isNull()).select(conv_id, F.array(said).alias("turns"))
+    return grouped.unionByName(alone).mapInArrow(formatted, FORMATTED)
 
 
 SPANS = pa.list_(
