@@ -360,37 +360,33 @@ def entry_pages(page_views: DataFrame, history: DataFrame) -> DataFrame:
 def user_visits(page_views: DataFrame, pause_minutes: int = 30) -> DataFrame:
     """Each user's views grouped into visits, which end with a pause of more than ``pause_minutes``.
 
-    Views without an email or a time belong to no visit.  Views are first
-    grouped within each hour, so a user with very many of them is spread over
-    tasks; the few groups of an hour are then joined to whole visits.
+    Views without an email or a time belong to no visit.  Time is cut into
+    slots no longer than the pause, so a user's views in one slot always
+    belong to one visit.  Only each slot's first and last view are put in
+    order to find the visits, however many views a user has.
     """
     pause = F.make_dt_interval(mins=F.lit(pause_minutes))
-    seen = page_views.where(F.col(EMAIL).isNotNull() & F.col(VIEW_TS).isNotNull()).select(
-        EMAIL, PAGES, VIEW_TS, F.to_date(VIEW_TS).alias("_day"), F.hour(VIEW_TS).alias("_hour")
+    length = f"{min(pause_minutes, 60)} minutes" if pause_minutes > 0 else "1 microsecond"
+    views = page_views.where(F.col(EMAIL).isNotNull() & F.col(VIEW_TS).isNotNull()).select(
+        EMAIL, PAGES, VIEW_TS, F.window(VIEW_TS, length)["start"].alias("_slot")
     )
-    group = [EMAIL, "_day", "_hour", "_nth"]
-    within = Window.partitionBy(EMAIL, "_day", "_hour").orderBy(VIEW_TS)
-    opens = F.coalesce(F.col(VIEW_TS) - F.lag(VIEW_TS).over(within) > pause, F.lit(False)).cast("int")
-    by_page = (
-        seen.withColumn("_opens", opens)
-        .withColumn("_nth", F.sum("_opens").over(within))
-        .groupBy(*group, PAGES)
-        .agg(_count().alias("_n"), F.min(VIEW_TS).alias("_from"), F.max(VIEW_TS).alias("_to"))
-    )
-    along = Window.partitionBy(EMAIL).orderBy("_from")
+    slot = [EMAIL, "_slot"]
+    along = Window.partitionBy(EMAIL).orderBy("_slot")
     continues = F.coalesce(F.col("_from") - F.lag("_to").over(along) <= pause, F.lit(False))
-    visits = (
-        by_page.groupBy(*group)
-        .agg(F.min("_from").alias("_from"), F.max("_to").alias("_to"))
+    starts = (
+        views.select(*slot, VIEW_TS)
+        .repartition(*slot)  # few views share a slot: grouping them before the shuffle takes memory and saves little
+        .groupBy(*slot)
+        .agg(F.min(VIEW_TS).alias("_from"), F.max(VIEW_TS).alias("_to"))
         .withColumn("_start", F.when(~continues, F.col("_from")))
-        .select(*group, F.last("_start", ignorenulls=True).over(along).alias("started_at"))
+        .select(*slot, F.last("_start", ignorenulls=True).over(along).alias("started_at"))
     )
     return (
-        by_page.join(visits, group)
+        views.join(starts, slot)
         .groupBy(EMAIL, "started_at")
         .agg(
-            F.max("_to").alias("ended_at"),
-            F.sum("_n").cast("bigint").alias("views"),
+            F.max(VIEW_TS).alias("ended_at"),
+            _count().alias("views"),
             F.count_distinct(PAGES).alias("distinct_pages"),
         )
     )

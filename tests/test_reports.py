@@ -113,3 +113,48 @@ def test_repeated_history_keys_are_listed_with_their_sums(history):
 
 def test_spellings_of_one_email_are_grouped(views, history):
     assert rows(profile.email_variant_collisions(views, history)) == [("a@x", 3, ["A@X", "A@x ", "a@x"], True)]
+
+
+def visit(email, start, end, views, pages):
+    return (email, dt.datetime.fromisoformat(start), dt.datetime.fromisoformat(end), views, pages)
+
+
+@pytest.fixture
+def long_evening(spark):
+    seen = [
+        ("a@x", "/one", "2024-03-01 23:10:00"),
+        ("a@x", "/two", "2024-03-01 23:40:00"),  # exactly the pause
+        ("a@x", "", "2024-03-02 00:09:59"),
+        ("a@x", None, "2024-03-02 00:09:59"),
+        ("a@x", "/one", "2024-03-02 00:39:59.000001"),  # just more than the pause
+        ("a@x", "/one", "2024-03-02 00:39:59.000001"),
+        ("A@x", None, "2024-03-01 23:10:00"),
+        (None, "/one", "2024-03-01 23:10:00"),
+        ("a@x", "/three", None),
+    ]
+    day = d("2024-03-02")
+    return spark.createDataFrame([(e, p, day, t and dt.datetime.fromisoformat(t)) for e, p, t in seen], VIEWS_SCHEMA)
+
+
+def test_visits_end_with_more_than_the_pause(long_evening):
+    late = "2024-03-02 00:39:59.000001"
+    other = visit("A@x", "2024-03-01 23:10:00", "2024-03-01 23:10:00", 1, 0)
+    assert rows(profile.user_visits(long_evening)) == [
+        other,
+        visit("a@x", "2024-03-01 23:10:00", "2024-03-02 00:09:59", 4, 3),
+        visit("a@x", late, late, 2, 1),
+    ]
+    assert rows(profile.user_visits(long_evening, 600)) == [other, visit("a@x", "2024-03-01 23:10:00", late, 6, 3)]
+    assert rows(profile.user_visits(long_evening, 0)) == [
+        other,
+        visit("a@x", "2024-03-01 23:10:00", "2024-03-01 23:10:00", 1, 1),
+        visit("a@x", "2024-03-01 23:40:00", "2024-03-01 23:40:00", 1, 1),
+        visit("a@x", "2024-03-02 00:09:59", "2024-03-02 00:09:59", 2, 1),
+        visit("a@x", late, late, 2, 1),
+    ]
+
+
+def test_visits_put_grouped_views_in_order_not_each_view(long_evening):
+    plan = profile.user_visits(long_evening)._jdf.queryExecution().optimizedPlan().toString()
+    innermost = plan.split("Window [")[-1]
+    assert "Aggregate [" in innermost
